@@ -114,3 +114,15 @@ def content_hash(v: Column) -> Column:
 def strict_utf8(body: Column) -> Column:
     """Decode bytes as strict UTF-8 without decompression; NULL if invalid."""
     return F.try_validate_utf8(body.cast("string"))
+
+
+def string_member(v: Column, name: str) -> Column:
+    """A top-level member's value when it is a JSON string; NULL otherwise."""
+    m = member(v, name)
+    return F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
+
+
+def integer_member(v: Column, name: str) -> Column:
+    """A top-level member's value when it is a JSON integer; NULL otherwise."""
+    m = member(v, name)
+    return F.when(F.schema_of_variant(m) == "BIGINT", F.variant_get(m, "$", "bigint"))

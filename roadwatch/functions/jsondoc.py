@@ -27,8 +27,8 @@ def parse_json_strict(text: Column) -> Column:
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER_VALUE))
-                & F.try_variant_get(wrapped, "$[2]").isNull())
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]"))
+                & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:
@@ -60,7 +60,7 @@ def parse_object(text: Column) -> Column:
 
 def member(v: Column, name: str) -> Column:
     """A top-level member as a variant; NULL when absent (a JSON null is kept)."""
-    return F.try_variant_get(v, f"$['{name}']")
+    return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
 def has_member(v: Column, name: str) -> Column:

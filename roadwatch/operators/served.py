@@ -136,7 +136,9 @@ def format_access_log(log: DataFrame, every: int = 10) -> DataFrame:
 
 def hourly_hit_rates(log: DataFrame) -> DataFrame:
     """Attempts, outcome counts and hit rate per wall-clock hour of ts."""
-    hourly = with_outcome(log).groupBy(F.date_trunc("hour", F.col("ts")).alias("hour")).agg(*_outcome_counts())
+    ts = F.col("ts")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = with_outcome(log).groupBy(hour.alias("hour")).agg(*_outcome_counts())
     return hourly.withColumn("hit_rate_bp", rate_bp(F.col("hits"), F.col("requests")))
 
 

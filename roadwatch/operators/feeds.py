@@ -77,15 +77,22 @@ def alerts_member_kinds(captures: DataFrame, suffix: str = FEED_SUFFIX) -> DataF
     return rows.distinct()
 
 
-def _elements(captures: DataFrame, suffix: str) -> DataFrame:
-    """One row per alerts-array element of each distinct feed capture."""
-    feed = (captures.filter(is_feed_capture(F.col("url"), F.col("body"), suffix))
-            .select("capture_id", "captured_at", "body").distinct())
+def feed_elements(captures: DataFrame, suffix: str = FEED_SUFFIX) -> DataFrame:
+    """One row per alerts-array element of each feed capture row, as landed
+    (no de-duplication, so it also runs on a stream without state)."""
+    feed = captures.filter(is_feed_capture(F.col("url"), F.col("body"), suffix))
     value = J.parse_json_strict(J.strict_utf8(F.col("body")))
     return feed.select("capture_id", "captured_at",
                        F.posexplode(_alerts_array(value)).alias("pos", "element"))
 
 
+def _elements(captures: DataFrame, suffix: str) -> DataFrame:
+    """One row per alerts-array element of each distinct feed capture."""
+    feed = (captures.filter(is_feed_capture(F.col("url"), F.col("body"), suffix))
+            .select("capture_id", "captured_at", "url", "body").distinct())
+    return feed_elements(feed, suffix)
+
+
 def explode_alert_elements(captures: DataFrame, suffix: str = FEED_SUFFIX) -> DataFrame:
     """Every alerts-array element, objects or not, with its position and JSON kind."""
     return _elements(captures, suffix).select(

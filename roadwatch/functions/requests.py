@@ -53,3 +53,8 @@ def seeded_int(lo: int, hi: int, seed, salt: str, *parts: Column) -> Column:
     """Integer uniform over [lo, hi] drawn from :func:`seeded_hash`."""
     h = F.conv(F.substring(seeded_hash(seed, salt, *parts), 1, 12), 16, 10).cast("bigint")
     return (F.lit(lo) + h % F.lit(hi - lo + 1)).cast("int")
+
+
+def elapsed_us(start: Column, end: Column) -> Column:
+    """Duration of a request in microseconds."""
+    return F.timestamp_diff("MICROSECOND", start, end)

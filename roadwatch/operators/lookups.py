@@ -100,12 +100,16 @@ def resolve_keys(keys: DataFrame, stored: DataFrame, cache: DataFrame | None = N
                       F.when(ok, source).alias("source"), F.when(ok, doc).alias("doc"))
 
 
-def _answer(requests: DataFrame, resolved: DataFrame, keep: list[str], label_first: bool) -> DataFrame:
-    """Attach per-key answers to every request; invalid keys answer 400."""
+def _answer(requests: DataFrame, keys: DataFrame, resolved: DataFrame, keep: list[str],
+            label_first: bool) -> DataFrame:
+    """Attach per-key answers to every request; invalid keys answer 400.
+
+    ``keys`` is :func:`requested_keys` of ``requests``; its counts pick the
+    hot keys without another pass over the requests."""
     valid = is_valid_key(F.col("alert_key"))
     cols = ["request_seq", *keep, "alert_key"]
     answered = split_join(requests.filter(valid).select(*cols), resolved, "alert_key", "inner",
-                          count_col="requests")
+                          count_col="requests", counts=keys)
     source = F.col("source")
     if label_first:
         # The first store read of a key puts it in the cache; later reads hit.
@@ -120,22 +124,25 @@ def _answer(requests: DataFrame, resolved: DataFrame, keep: list[str], label_fir
 
 def lookup_alerts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Every request resolved against the store alone: status and document."""
-    resolved = resolve_keys(requested_keys(requests), stored)
-    return _answer(requests, resolved, [], False).select("request_seq", "alert_key", "status", "doc")
+    keys = requested_keys(requests)
+    resolved = resolve_keys(keys, stored)
+    return _answer(requests, keys, resolved, [], False).select("request_seq", "alert_key", "status", "doc")
 
 
 def tiered_lookup(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
     """Every request resolved from the snapshot first, then the store."""
-    resolved = resolve_keys(requested_keys(requests), stored, cache)
-    return _answer(requests, resolved, [], False).select(
+    keys = requested_keys(requests)
+    resolved = resolve_keys(keys, stored, cache)
+    return _answer(requests, keys, resolved, [], False).select(
         "request_seq", "alert_key", "status", "source", "doc")
 
 
 def serve_requests(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
     """Tiered lookup with repeat store reads relabelled as cache hits, plus the
     request's time and client."""
-    resolved = resolve_keys(requested_keys(requests), stored, cache)
-    return _answer(requests, resolved, ["requested_at", "client"], True).select(
+    keys = requested_keys(requests)
+    resolved = resolve_keys(keys, stored, cache)
+    return _answer(requests, keys, resolved, ["requested_at", "client"], True).select(
         "request_seq", "requested_at", "client", "alert_key", "status", "source", "doc")
 
 

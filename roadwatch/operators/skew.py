@@ -26,16 +26,19 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataF
 
 
 def split_join(big: DataFrame, per_key: DataFrame, key: str, how: str = "left",
-               share: float = DEFAULT_HOT_SHARE, count_col: str | None = None) -> DataFrame:
+               share: float = DEFAULT_HOT_SHARE, count_col: str | None = None,
+               counts: DataFrame | None = None) -> DataFrame:
     """``big.join(per_key, key, how)`` with hot keys joined against a broadcast copy.
 
     ``per_key`` must hold at most one row per key.  ``how`` is 'inner' or 'left'.
-    When ``per_key`` already carries the number of ``big`` rows per key in
-    ``count_col``, hot keys are read from it instead of counting ``big`` again.
+    When the number of ``big`` rows per key is already known, in column
+    ``count_col`` of ``counts`` (default: of ``per_key``), hot keys are read
+    from it instead of counting ``big`` again.
     """
     if count_col:
-        total = per_key.agg(F.coalesce(F.sum(count_col), F.lit(0))).scalar()
-        hot = per_key.filter(F.col(count_col) >= F.lit(share) * total).select(key)
+        counts = per_key if counts is None else counts
+        total = counts.agg(F.coalesce(F.sum(count_col), F.lit(0))).scalar()
+        hot = counts.filter(F.col(count_col) >= F.lit(share) * total).select(key)
     else:
         hot = hot_keys(big, key, share)
     hot = hot.select(key, F.lit(True).alias(_HOT))

@@ -124,9 +124,9 @@ def strip_stored_comments(spark, root):
 def export_alerts_json(spark, root, out: str | None = None):
     """Write one JSON line per readable document, replacing the previous export."""
     out = out or run_dir(spark, "alerts_json")
-    exported = store.export_alerts_json(_stored(spark, root))
-    sinks.write_json_lines(exported, "json", out)
-    return exported
+    sinks.write_json_lines(store.export_alerts_json(_stored(spark, root)), "json", out)
+    lines = spark.read.text(out)
+    return lines.select(F.get_json_object("value", "$._id").alias("alert_key"), F.col("value").alias("json"))
 
 
 def check_cache_entries(spark, root):

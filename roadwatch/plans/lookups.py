@@ -132,3 +132,27 @@ def export_alerts_json(spark, root, out: str | None = None):
 def check_cache_entries(spark, root):
     return store.check_cache_entries(_cache(spark, root), _stored(spark, root))
 
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what the jobs above return; tests compare each job with it.
+VALIDATE_REQUESTS_SQL = """
+SELECT request_seq, alert_key, coalesce(alert_key <> '', false) AS valid,
+       CASE WHEN coalesce(alert_key <> '', false) THEN NULL ELSE 400 END::INTEGER AS status
+FROM lookup_requests"""
+
+MISSING_IDS_SQL = """
+SELECT alert_key, count(*)::BIGINT AS requests, min(request_seq) AS first_seq FROM lookup_requests
+WHERE alert_key IS NOT NULL AND alert_key <> ''
+  AND alert_key NOT IN (SELECT alert_key FROM stored_alerts)
+GROUP BY alert_key"""
+
+REQUEST_STATUS_DRIFT_SQL = """
+WITH log AS (SELECT DISTINCT * FROM served_log),
+known AS (SELECT alert_key FROM stored_alerts
+          UNION SELECT substr(cache_key, 7) FROM cache_entries
+          WHERE starts_with(cache_key, 'event:') AND length(cache_key) > 6),
+c AS (SELECT request_seq, alert_key, status AS recorded_status,
+        CASE WHEN alert_key IN (SELECT alert_key FROM known) THEN 200 ELSE 404 END AS current_status
+      FROM log WHERE status IN (200, 404) AND alert_key IS NOT NULL AND alert_key <> '')
+SELECT request_seq, alert_key, recorded_status, current_status::INTEGER AS current_status
+FROM c WHERE recorded_status <> current_status"""

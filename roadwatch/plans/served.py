@@ -188,3 +188,10 @@ k AS (SELECT alert_key, count(*)::BIGINT AS requests FROM o
 SELECT row_number() OVER (ORDER BY requests DESC, alert_key)::INTEGER AS rank, alert_key, requests,
        floor((20000 * requests + n) / (2 * n))::BIGINT AS share_bp
 FROM k, n ORDER BY requests DESC, alert_key LIMIT 20"""
+
+TOTALS_AND_RATES_SQL = """
+WITH t AS (""" + REQUEST_TOTALS_SQL + """)
+SELECT requests, hits, misses, errors, failed,
+       floor((20000 * hits + requests) / (2 * nullif(requests, 0)))::BIGINT AS hit_rate_bp,
+       floor((20000 * misses + requests) / (2 * nullif(requests, 0)))::BIGINT AS miss_rate_bp
+FROM t"""

@@ -136,3 +136,13 @@ def test_dedup_and_cap(spark):
     for n in (0, 3, len(ordered) + 5):
         capped = [(r.capture_id, r.pos) for r in feeds.cap_ingest(alerts, n).collect()]
         assert sorted(capped) == ordered[:n]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_filter_feed_responses(spark, folder):
+    from conftest import assert_same_rows
+
+    from roadwatch.plans.feeds import FILTER_FEED_RESPONSES_SQL
+    root = data_dir(folder)
+    assert_same_rows(feeds.filter_feed_responses(read_table(spark, root, "feed_captures")),
+                     duck(root, FILTER_FEED_RESPONSES_SQL))

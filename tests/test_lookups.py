@@ -10,6 +10,7 @@ from conftest import assert_same_rows, data_dir, duck
 from pyspark.sql import functions as F
 
 from roadwatch.operators import lookups, store
+from roadwatch.plans.lookups import MISSING_IDS_SQL, REQUEST_STATUS_DRIFT_SQL, VALIDATE_REQUESTS_SQL
 from roadwatch.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.01"]
@@ -122,11 +123,6 @@ def test_response_envelope(spark, folder):
     assert all(len(v) == 1 for v in errors.values())
 
 
-MISSING_SQL = """
-SELECT alert_key, count(*)::BIGINT AS requests, min(request_seq) AS first_seq FROM lookup_requests
-WHERE alert_key IS NOT NULL AND alert_key <> ''
-  AND alert_key NOT IN (SELECT alert_key FROM stored_alerts)
-GROUP BY alert_key"""
 
 
 
@@ -134,7 +130,7 @@ GROUP BY alert_key"""
 def test_missing_ids(spark, folder):
     root = data_dir(folder)
     req, cache, stored = _tables(spark, root)
-    assert_same_rows(lookups.missing_ids(req, stored), duck(root, MISSING_SQL))
+    assert_same_rows(lookups.missing_ids(req, stored), duck(root, MISSING_IDS_SQL))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -189,16 +185,6 @@ def test_request_key_defects(spark, folder):
     assert_same_rows(lookups.request_key_defects(req, stored), want)
 
 
-DRIFT_SQL = """
-WITH log AS (SELECT DISTINCT * FROM served_log),
-known AS (SELECT alert_key FROM stored_alerts
-          UNION SELECT substr(cache_key, 7) FROM cache_entries
-          WHERE starts_with(cache_key, 'event:') AND length(cache_key) > 6),
-c AS (SELECT request_seq, alert_key, status AS recorded_status,
-        CASE WHEN alert_key IN (SELECT alert_key FROM known) THEN 200 ELSE 404 END AS current_status
-      FROM log WHERE status IN (200, 404) AND alert_key IS NOT NULL AND alert_key <> '')
-SELECT request_seq, alert_key, recorded_status, current_status::INTEGER AS current_status
-FROM c WHERE recorded_status <> current_status"""
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -206,15 +192,13 @@ def test_request_status_drift(spark, folder):
     root = data_dir(folder)
     req, cache, stored = _tables(spark, root)
     log = read_table(spark, root, "served_log")
-    assert_same_rows(lookups.request_status_drift(log, stored, cache), duck(root, DRIFT_SQL))
+    assert_same_rows(lookups.request_status_drift(log, stored, cache), duck(root, REQUEST_STATUS_DRIFT_SQL))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_validate_requests(spark, folder):
     root = data_dir(folder)
-    want = duck(root, """SELECT request_seq, alert_key, coalesce(alert_key <> '', false) AS valid,
-                         CASE WHEN coalesce(alert_key <> '', false) THEN NULL ELSE 400 END::INTEGER AS status
-                         FROM lookup_requests""")
+    want = duck(root, VALIDATE_REQUESTS_SQL)
     assert_same_rows(lookups.validate_requests(read_table(spark, root, "lookup_requests")), want)
 
 

@@ -29,3 +29,13 @@ CASES = [
 def test_matches_sql(spark, folder, name, sql):
     root = data_dir(folder)
     assert_same_rows(getattr(served, name)(spark, root), duck(root, sql))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_totals_and_rates_sql(spark, folder):
+    root = data_dir(folder)
+    totals = served.request_totals(spark, root).first().asDict()
+    rates = served.hit_miss_rates(spark, root).first().asDict()
+    want = duck(root, served.TOTALS_AND_RATES_SQL).iloc[0].to_dict()
+    assert {k: int(v) for k, v in want.items()} == {**totals, "hit_rate_bp": rates["hit_rate_bp"],
+                                                   "miss_rate_bp": rates["miss_rate_bp"]}

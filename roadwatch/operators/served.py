@@ -84,6 +84,22 @@ def alert_stats(log: DataFrame) -> DataFrame:
         F.coalesce(F.sum("elapsed_us"), F.lit(0)).cast("bigint").alias("total_time_us"))
 
 
+def hit_rate_by_popularity(log: DataFrame) -> DataFrame:
+    """Cache effectiveness by key popularity.
+
+    Keys are banded by their answered requests (band b holds keys with 2^b to
+    2^(b+1) - 1 of them); per band: keys, requests, hits, misses and hit rate.
+    Shows whether the cache serves the hot keys and misses the long tail.
+    """
+    band = F.floor(F.log2(F.col("requests"))).cast("int")
+    return (alert_stats(log).groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("keys"), F.sum("requests").cast("bigint").alias("requests"),
+                 F.sum("hits").cast("bigint").alias("hits"), F.sum("misses").cast("bigint").alias("misses"))
+            .select("band", F.expr("shiftleft(CAST(1 AS BIGINT), band)").alias("min_requests"),
+                    "keys", "requests", "hits", "misses",
+                    rate_bp(F.col("hits"), F.col("requests")).alias("hit_rate_bp")))
+
+
 def _cumulative(log: DataFrame) -> DataFrame:
     """Distinct requests with cumulative requests, hits and misses by request_seq."""
     flagged = with_outcome(log).select(

@@ -35,6 +35,10 @@ def alert_stats(spark, root):
     return served.alert_stats(_log(spark, root))
 
 
+def hit_rate_by_popularity(spark, root):
+    return served.hit_rate_by_popularity(_log(spark, root))
+
+
 def running_totals(spark, root):
     return served.running_totals(_log(spark, root))
 
@@ -195,3 +199,11 @@ SELECT requests, hits, misses, errors, failed,
        floor((20000 * hits + requests) / (2 * nullif(requests, 0)))::BIGINT AS hit_rate_bp,
        floor((20000 * misses + requests) / (2 * nullif(requests, 0)))::BIGINT AS miss_rate_bp
 FROM t"""
+
+HIT_RATE_BY_POPULARITY_SQL = """
+WITH s AS (""" + ALERT_STATS_SQL + """)
+SELECT floor(log2(requests))::INTEGER AS band, (1::BIGINT << floor(log2(requests))::INTEGER) AS min_requests,
+       count(*)::BIGINT AS keys, sum(requests)::BIGINT AS requests, sum(hits)::BIGINT AS hits,
+       sum(misses)::BIGINT AS misses,
+       floor((20000 * sum(hits) + sum(requests)) / (2 * sum(requests)))::BIGINT AS hit_rate_bp
+FROM s GROUP BY 1, 2"""

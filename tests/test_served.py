@@ -21,6 +21,7 @@ CASES = [
     ("normalize_served_source", served.NORMALIZE_SERVED_SOURCE_SQL),
     ("clean_served_log", served.CLEAN_SERVED_LOG_SQL),
     ("stats_snapshot_job", served.ALERT_STATS_SQL),
+    ("hit_rate_by_popularity", served.HIT_RATE_BY_POPULARITY_SQL),
 ]
 
 

@@ -78,9 +78,11 @@ def resolve_keys(keys: DataFrame, stored: DataFrame, cache: DataFrame | None = N
     value does not parse); otherwise the store answers 200 'store', 404 when
     it lacks the key, or 500 when the stored doc cannot be read.
     """
-    docs = stored_documents(stored).select("alert_key", F.lit(True).alias("_in_store"),
-                                           F.col("doc").alias("_store_doc"))
-    out = keys.join(docs, "alert_key", "left")
+    # Join on the raw text and parse after the join, so only requested
+    # documents are parsed, however large the store is.
+    raw = stored.select("alert_key", F.lit(True).alias("_in_store"), F.col("doc").alias("_store_text"))
+    out = keys.join(raw, "alert_key", "left").withColumn(
+        "_store_doc", stored_document(F.col("_store_text"), F.col("alert_key")))
     in_store = F.col("_in_store").isNotNull()
     store_status = (F.when(~in_store, F.lit(404))
                     .when(F.col("_store_doc").isNull(), F.lit(500)).otherwise(F.lit(200)))

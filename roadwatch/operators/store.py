@@ -73,9 +73,9 @@ def check_cache_entries(cache: DataFrame, stored: DataFrame) -> DataFrame:
     """Per snapshot entry: the alert it names, whether it parses, is stored, is stale."""
     entries = cache.select("cache_key", key_from_cache_key(F.col("cache_key")).alias("alert_key"),
                            cached_document(F.col("value")).alias("_cached"))
-    docs = stored.select("alert_key", F.lit(True).alias("_in_store"),
-                         stored_document(F.col("doc"), F.col("alert_key")).alias("_stored"))
-    joined = entries.join(docs, "alert_key", "left")
+    raw = stored.select("alert_key", F.lit(True).alias("_in_store"), F.col("doc").alias("_text"))
+    joined = entries.join(raw, "alert_key", "left").withColumn(
+        "_stored", stored_document(F.col("_text"), F.col("alert_key")))
     valid_json = F.col("_cached").isNotNull()
     in_store = F.col("_in_store").isNotNull()
     cached_as_stored = J.with_string_id(F.col("_cached"), F.col("alert_key"))

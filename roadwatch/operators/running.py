@@ -12,6 +12,8 @@ so broadcasting it is bounded by the number of ranges, not by the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,23 +26,40 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _count_bounds_le(x: Column, bounds: Column, lo: int, hi: int) -> Column:
-    """Number of sorted ``bounds`` (1-based positions lo..hi) that are <= x,
-    as a balanced tree of comparisons (a binary search the code generator inlines)."""
-    if lo > hi:
-        return F.lit(lo - 1)
-    mid = (lo + hi) // 2
-    return F.when(F.element_at(bounds, mid) <= x, _count_bounds_le(x, bounds, mid + 1, hi)) \
-        .otherwise(_count_bounds_le(x, bounds, lo, mid - 1))
+def _count_bounds_le(x: Column, bounds: Column, n: int) -> Column:
+    """Number of the ``n`` sorted ``bounds`` that are <= x, by binary search.
+
+    The search is a fold over ceil(log2(n + 1)) steps whose body names
+    ``bounds`` once, so a scalar subquery passed as ``bounds`` is planned and
+    run once, not once per comparison.
+    """
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi + 1) / 2).cast("int")
+        up = (lo >= hi) | (F.get(bounds, mid - 1) <= x)
+        return F.when(up, F.struct(mid.alias("lo"), hi.alias("hi"))) \
+            .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
 
+def with_range(df: DataFrame, order_col: str, num_ranges: int, name: str = "_range",
+               accuracy: int = 10000) -> DataFrame:
+    """``df`` plus column ``name``: the range number (0 .. num_ranges - 1) of
+    each row, cut at approximate quantiles of ``order_col``.
 
-def range_of(df: DataFrame, order_col: str, num_ranges: int, accuracy: int = 10000) -> Column:
-    """Range number (0 .. num_ranges - 1) of each row, cut at approximate quantiles."""
+    The quantiles are one scalar subquery, held in a column for the search
+    (higher-order functions cannot contain subqueries)."""
     if num_ranges <= 1:
-        return F.lit(0)
+        return df.withColumn(name, F.lit(0))
     cuts = [i / num_ranges for i in range(1, num_ranges)]
     bounds = df.agg(F.percentile_approx(order_col, cuts, accuracy)).scalar()
-    return _count_bounds_le(F.col(order_col), bounds, 1, len(cuts))
+    return (df.withColumn("_bounds", bounds)
+            .withColumn(name, _count_bounds_le(F.col(order_col), F.col("_bounds"), len(cuts)))
+            .drop("_bounds"))
 
 
 def global_running(df: DataFrame, order_col: str, sums: list[str] | tuple[str, ...] = (),
@@ -52,7 +71,7 @@ def global_running(df: DataFrame, order_col: str, sums: list[str] | tuple[str, .
     and including this one.  For each ``c`` in ``prior_max`` adds ``prior_max_<c>``,
     the greatest ``c`` among rows strictly before this one (NULL for the first).
     """
-    ranged = df.withColumn(_RANGE, range_of(df, order_col, _num_ranges(df, num_ranges)))
+    ranged = with_range(df, order_col, _num_ranges(df, num_ranges), _RANGE)
     upto = (Window.partitionBy(_RANGE).orderBy(order_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = (Window.partitionBy(_RANGE).orderBy(order_col)

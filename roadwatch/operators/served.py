@@ -18,14 +18,21 @@ from roadwatch.operators.running import global_running
 LOG_COLUMNS = ["request_seq", "ts", "alert_key", "elapsed_us", "status", "source"]
 
 
-def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_seq (copies shipped twice are identical)."""
-    return log.dropDuplicates(["request_seq"])
+def distinct_requests(log: DataFrame, *cols: str) -> DataFrame:
+    """One row per request_seq with the named columns (default: all).
 
+    Copies shipped twice are identical rows, so a distinct over the columns a
+    job needs is a distinct per request: a hash aggregate that drops copies
+    within each task before the shuffle and moves only those columns."""
+    keep = [c for c in (cols or LOG_COLUMNS) if c != "request_seq"]
+    return log.select("request_seq", *keep).distinct()
 
-def with_outcome(log: DataFrame) -> DataFrame:
-    """Distinct requests with their outcome: hit, miss, error or failed."""
-    return distinct_requests(log).withColumn("outcome", outcome(F.col("status"), F.col("source")))
+
+def with_outcome(log: DataFrame, *cols: str) -> DataFrame:
+    """Distinct requests with the named columns and their outcome: hit, miss,
+    error or failed."""
+    keep = list(dict.fromkeys([*(cols or LOG_COLUMNS[1:]), "status", "source"]))
+    return distinct_requests(log, *keep).withColumn("outcome", outcome(F.col("status"), F.col("source")))
 
 
 def clean_served_log(log: DataFrame) -> DataFrame:
@@ -34,7 +41,7 @@ def clean_served_log(log: DataFrame) -> DataFrame:
 
 
 def classify_outcomes(log: DataFrame) -> DataFrame:
-    return with_outcome(log).select("request_seq", "alert_key", "status", "outcome")
+    return with_outcome(log, "alert_key").select("request_seq", "alert_key", "status", "outcome")
 
 
 def normalize_served_source(log: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def normalize_served_source(log: DataFrame) -> DataFrame:
     request without one, NULL for non-200 answers."""
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     source_read = F.when(status_ok, F.coalesce(F.col("source"), F.lit("unknown")))
-    return (distinct_requests(log)
+    return (distinct_requests(log, "status", "source")
             .select("request_seq", "status", source_read.alias("source_read"))
             .withColumn("is_hit", F.coalesce(status_ok & (F.col("source_read") == "cache"), F.lit(False))))
 
@@ -58,7 +65,7 @@ def _outcome_counts():
 
 def request_totals(log: DataFrame) -> DataFrame:
     """One row: requests, hits, misses, errors, failed (0 on empty input)."""
-    return with_outcome(log).agg(*_outcome_counts())
+    return with_outcome(log, "status").select("outcome").agg(*_outcome_counts())
 
 
 def hit_miss_rates(log: DataFrame) -> DataFrame:
@@ -71,12 +78,12 @@ def hit_miss_rates(log: DataFrame) -> DataFrame:
 
 def access_counts(log: DataFrame) -> DataFrame:
     """Attempts per key as sent, failed requests included."""
-    return distinct_requests(log).groupBy("alert_key").agg(F.count(F.lit(1)).alias("requests"))
+    return distinct_requests(log, "alert_key").groupBy("alert_key").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def alert_stats(log: DataFrame) -> DataFrame:
     """Per key: answered requests, hits, misses and summed latency (NULL adds 0)."""
-    answered = with_outcome(log).filter(F.col("status").isNotNull())
+    answered = with_outcome(log, "alert_key", "elapsed_us").filter(F.col("status").isNotNull())
     return answered.groupBy("alert_key").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("outcome") == "hit").alias("hits"),
@@ -100,15 +107,17 @@ def hit_rate_by_popularity(log: DataFrame) -> DataFrame:
                     rate_bp(F.col("hits"), F.col("requests")).alias("hit_rate_bp")))
 
 
-def _cumulative(log: DataFrame) -> DataFrame:
-    """Distinct requests with cumulative requests, hits and misses by request_seq."""
-    flagged = with_outcome(log).select(
-        *LOG_COLUMNS, "outcome",
+def _cumulative(log: DataFrame, cols: list[str] = LOG_COLUMNS) -> DataFrame:
+    """Distinct requests (with ``cols``) and cumulative requests, hits and
+    misses by request_seq."""
+    cols = list(dict.fromkeys(["request_seq", *cols, "status"]))
+    flagged = with_outcome(log, *cols).select(
+        *cols, "outcome",
         F.lit(1).cast("bigint").alias("one"),
         (F.col("outcome") == "hit").cast("bigint").alias("is_hit"),
         (F.col("outcome") == "miss").cast("bigint").alias("is_miss"))
     run = global_running(flagged, "request_seq", sums=["one", "is_hit", "is_miss"])
-    return run.select(*LOG_COLUMNS, "outcome",
+    return run.select(*cols, "outcome",
                       F.col("run_one").alias("requests"),
                       F.col("run_is_hit").alias("hits"),
                       F.col("run_is_miss").alias("misses"))
@@ -116,7 +125,7 @@ def _cumulative(log: DataFrame) -> DataFrame:
 
 def running_totals(log: DataFrame) -> DataFrame:
     """Cumulative attempts, hits and misses after each request (by request_seq)."""
-    return _cumulative(log).select("request_seq", "requests", "hits", "misses")
+    return _cumulative(log, ["request_seq"]).select("request_seq", "requests", "hits", "misses")
 
 
 def _checkpoints(cumulative: DataFrame, every: int) -> DataFrame:
@@ -128,7 +137,7 @@ def _checkpoints(cumulative: DataFrame, every: int) -> DataFrame:
 
 def rate_checkpoints(log: DataFrame, every: int = 10) -> DataFrame:
     """Cumulative rates at every ``every``-th attempt when it was answered 200."""
-    return _checkpoints(_cumulative(log), every).select(
+    return _checkpoints(_cumulative(log, ["request_seq"]), every).select(
         "request_seq", "requests", "hits", "misses", "hit_rate_bp", "miss_rate_bp")
 
 
@@ -154,19 +163,19 @@ def hourly_hit_rates(log: DataFrame) -> DataFrame:
     """Attempts, outcome counts and hit rate per wall-clock hour of ts."""
     ts = F.col("ts")
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    hourly = with_outcome(log).groupBy(hour.alias("hour")).agg(*_outcome_counts())
+    hourly = with_outcome(log, "ts").groupBy(hour.alias("hour")).agg(*_outcome_counts())
     return hourly.withColumn("hit_rate_bp", rate_bp(F.col("hits"), F.col("requests")))
 
 
 def error_breakdown(log: DataFrame) -> DataFrame:
     """Requests and distinct keys per response status (NULL = no response)."""
-    return distinct_requests(log).groupBy("status").agg(
+    return distinct_requests(log, "status", "alert_key").groupBy("status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("alert_key").alias("distinct_keys"))
 
 
 def latency_summary_by_outcome(log: DataFrame) -> DataFrame:
-    timed = with_outcome(log).filter(F.col("elapsed_us").isNotNull())
+    timed = with_outcome(log, "elapsed_us").filter(F.col("elapsed_us").isNotNull())
     return timed.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("elapsed_us").cast("bigint").alias("total_us"),
@@ -177,7 +186,7 @@ def latency_summary_by_outcome(log: DataFrame) -> DataFrame:
 
 def latency_quantiles_by_outcome(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 latency per outcome (rank error 1/accuracy)."""
-    timed = with_outcome(log).filter(F.col("elapsed_us").isNotNull())
+    timed = with_outcome(log, "elapsed_us").filter(F.col("elapsed_us").isNotNull())
     q = F.percentile_approx("elapsed_us", [0.5, 0.9, 0.99], accuracy)
     return (timed.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("outcome", "n",
@@ -188,14 +197,14 @@ def latency_quantiles_by_outcome(log: DataFrame, accuracy: int = 10000) -> DataF
 
 def approx_distinct_keys_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact requests and HyperLogLog++ distinct keys per calendar day of ts."""
-    return distinct_requests(log).groupBy(F.to_date("ts").alias("day")).agg(
+    return distinct_requests(log, "ts", "alert_key").groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("alert_key", rsd).alias("distinct_keys"))
 
 
 def _key_counts(log: DataFrame) -> DataFrame:
     valid = F.coalesce(F.col("alert_key") != "", F.lit(False))
-    return distinct_requests(log).filter(valid).groupBy("alert_key").agg(
+    return distinct_requests(log, "alert_key").filter(valid).groupBy("alert_key").agg(
         F.count(F.lit(1)).alias("requests"))
 
 
@@ -205,7 +214,7 @@ def heavy_hitter_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: the per-key aggregate is partial-aggregated per task, and
     the total is a scalar subquery rather than a join.
     """
-    total = distinct_requests(log).groupBy().count().scalar()
+    total = log.agg(F.count_distinct("request_seq")).scalar()
     return (_key_counts(log)
             .filter(F.col("requests") >= F.lit(share) * total)
             .select("alert_key", F.col("requests").alias("est_requests")))
@@ -213,7 +222,7 @@ def heavy_hitter_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 def top_requested_alerts(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most requested keys with their share of all requests."""
-    total = distinct_requests(log).groupBy().count().scalar()
+    total = log.agg(F.count_distinct("request_seq")).scalar()
     top = _key_counts(log).orderBy(F.col("requests").desc(), F.col("alert_key").asc()).limit(k)
     ranked = Window.orderBy(F.col("requests").desc(), F.col("alert_key").asc())
     return top.select(F.row_number().over(ranked).alias("rank"), "alert_key", "requests",
@@ -222,7 +231,7 @@ def top_requested_alerts(log: DataFrame, k: int = 20) -> DataFrame:
 
 def out_of_order_requests(log: DataFrame) -> DataFrame:
     """Requests whose ts is earlier than the latest ts of any earlier request."""
-    run = global_running(distinct_requests(log).select("request_seq", "ts"), "request_seq",
+    run = global_running(distinct_requests(log, "ts"), "request_seq",
                          prior_max=["ts"])
     late = run.filter(F.col("ts") < F.col("prior_max_ts"))
     return late.select("request_seq", "ts",

@@ -145,18 +145,20 @@ def format_access_log(log: DataFrame, every: int = 10) -> DataFrame:
     """The log rendered as the load client's text lines.
 
     Line 0 is the hit, miss or error line of each request (none for failed
-    ones); line 1 is the rate line after a checkpoint request.
+    ones); line 1 is the rate line after a checkpoint request.  Both come
+    from one pass over the cumulative counts.
     """
-    cumulative = _cumulative(log)
-    request_lines = cumulative.select(
-        "request_seq", F.lit(0).alias("line"),
-        logtext.access_line(F.col("outcome"), F.col("alert_key"), F.col("ts"),
-                            F.col("elapsed_us"), F.col("status")).alias("value"))
-    rates = _checkpoints(cumulative, every).select(
-        "request_seq", F.lit(1).alias("line"),
-        logtext.rate_line(F.col("ts"), F.col("requests"), F.col("hits"), F.col("misses"),
-                          F.col("hit_rate_bp"), F.col("miss_rate_bp")).alias("value"))
-    return request_lines.filter(F.col("value").isNotNull()).unionByName(rates)
+    at_checkpoint = (F.col("requests") % every == 0) & F.coalesce(F.col("status") == 200, F.lit(False))
+    request_line = logtext.access_line(F.col("outcome"), F.col("alert_key"), F.col("ts"),
+                                       F.col("elapsed_us"), F.col("status"))
+    rate = logtext.rate_line(F.col("ts"), F.col("requests"), F.col("hits"), F.col("misses"),
+                             rate_bp(F.col("hits"), F.col("requests")),
+                             rate_bp(F.col("misses"), F.col("requests")))
+    lines = F.array(F.struct(F.lit(0).alias("line"), request_line.alias("value")),
+                    F.struct(F.lit(1).alias("line"), F.when(at_checkpoint, rate).alias("value")))
+    return (_cumulative(log).select("request_seq", F.explode(lines).alias("l"))
+            .select("request_seq", "l.line", "l.value")
+            .filter(F.col("value").isNotNull()))
 
 
 def hourly_hit_rates(log: DataFrame) -> DataFrame:

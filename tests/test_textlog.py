@@ -58,3 +58,28 @@ def test_built_lines(spark):
                    3: (at, "error", "None", 404, None), 4: (at, "error", "", 400, None)}
     rates = textlog.verify_rate_lines(df).collect()
     assert [(r.line_no, r.counted_hits, r.counted_misses, r.consistent) for r in rates] == [(5, 1, 1, True)]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_format_then_parse_round_trip(spark, folder):
+    """Rendering the request log as text and parsing it back gives every
+    answered request and every rate checkpoint again."""
+    from pyspark.sql import functions as F
+
+    from roadwatch.operators import served
+    log = read_table(spark, data_dir(folder), "served_log")
+    lines = served.format_access_log(log).select(
+        F.lit("rendered").alias("log_file"), (F.col("request_seq") * 2 + F.col("line")).alias("line_no"), "value")
+    parsed = textlog.parse_access_lines(lines)
+    requests = served.classify_outcomes(log).filter("outcome <> 'failed'").join(
+        served.clean_served_log(log).select("request_seq", "ts", "elapsed_us"), "request_seq")
+    want = {(r.request_seq, r.outcome, r.alert_key if r.alert_key is not None else "None", r.status,
+             None if r.outcome == "error" else ((r.elapsed_us or 0) + 500) // 1000 * 1000,
+             r.ts.replace(microsecond=r.ts.microsecond // 1000 * 1000))
+            for r in requests.collect()}
+    got = {(r.line_no // 2, r.outcome, r.alert_key, r.status, r.elapsed_us, r.logged_at) for r in parsed.collect()}
+    assert got == want
+    rates = textlog.parse_rate_lines(lines).select(
+        (F.col("line_no") / 2).cast("bigint").alias("request_seq"), "requests", "hits", "misses",
+        "hit_rate_bp", "miss_rate_bp")
+    assert sorted(rates.collect()) == sorted(served.rate_checkpoints(log).collect())

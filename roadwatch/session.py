@@ -38,11 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and outputs below it so
-    that any executor can read them after another one is lost.
+    that any executor can read them after another one is lost.  Only a
+    single-machine session (``local`` master) without the setting gets a
+    fresh temporary folder, which it then also uses for checkpoints.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        base = tempfile.mkdtemp(prefix="roadwatch-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return base.rstrip("/")

@@ -3,7 +3,7 @@ their stated error bounds."""
 
 import numpy as np
 import pytest
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 
 from roadwatch.plans import served
 

@@ -8,7 +8,7 @@ from datetime import datetime
 import pandas as pd
 import pytest
 from bruteforce import MISSING, spark_json, strict_json
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 from pyspark.sql import functions as F
 
 from roadwatch import schemas
@@ -140,7 +140,7 @@ def test_dedup_and_cap(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_filter_feed_responses(spark, folder):
-    from conftest import assert_same_rows
+    from helpers import assert_same_rows
 
     from roadwatch.plans.feeds import FILTER_FEED_RESPONSES_SQL
     root = data_dir(folder)

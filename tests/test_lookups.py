@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from bruteforce import (MISSING, cache_entry_key, cached_doc, id_text, spark_json, stored_doc,
                         strict_json, valid_key)
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from pyspark.sql import functions as F
 
 from roadwatch.operators import lookups, store

@@ -4,7 +4,7 @@ different partitionings."""
 from collections import Counter
 
 import numpy as np
-from conftest import data_dir
+from helpers import data_dir
 from pyspark.sql import functions as F
 
 from roadwatch.operators import sampling, store

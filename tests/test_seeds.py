@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 from bruteforce import MISSING, id_text, spark_json, strict_json
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 from pyspark.sql import functions as F
 
 from roadwatch import schemas

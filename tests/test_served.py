@@ -1,7 +1,7 @@
 """Request-log analytics against reference SQL over the same tables."""
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 
 from roadwatch.plans import served
 

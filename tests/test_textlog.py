@@ -3,7 +3,7 @@
 from datetime import datetime
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 
 from roadwatch import schemas
 from roadwatch.operators import textlog

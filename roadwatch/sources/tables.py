@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch import schemas
 
@@ -44,3 +45,12 @@ def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_cache_entries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CACHE_ENTRIES).parquet(path)
+
+
+def read_seed_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON array seed files as landed on storage, one row per file, read whole:
+    file_name (the file's path), loaded_at (its modification time), content."""
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("loaded_at"),
+                        F.col("value").alias("content"))

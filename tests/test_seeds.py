@@ -88,3 +88,21 @@ def test_union_and_merge(spark, tmp_path):
     assert again.count() == len(after)
     empty = batch.limit(0)
     assert merge_into_store(spark, empty, store_path).count() == len(after)
+
+
+def test_seed_files_read_whole(spark, tmp_path):
+    """Seed files written to storage and read back whole ingest like the table rows."""
+    root = data_dir("odd")
+    local = duck(root, "SELECT file_name, content FROM seed_arrays")
+    names = {}
+    for i, (name, content) in enumerate(zip(local.file_name, local.content)):
+        target = tmp_path / f"seed_{i:03d}.json"
+        target.write_bytes(content.encode("utf-8"))
+        names[target.name] = name
+    from roadwatch.sources.tables import read_seed_files
+    files = read_seed_files(spark, str(tmp_path))
+    got = {}
+    for r in seeds.ingest_seed_arrays(files).select("file_name", "idx", "alert_id", F.to_json("doc").alias("doc")).collect():
+        got[(names[r.file_name.rsplit("/", 1)[1]], r.idx)] = spark_json(r.doc)
+    alerts, _ = _expected(list(zip(local.file_name, local.content)))
+    assert got == {k: v[1] for k, v in alerts.items()}

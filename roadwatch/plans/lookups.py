@@ -133,7 +133,7 @@ def check_cache_entries(spark, root):
     return store.check_cache_entries(_cache(spark, root), _stored(spark, root))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) that
 # states what the jobs above return; tests compare each job with it.
 VALIDATE_REQUESTS_SQL = """
 SELECT request_seq, alert_key, coalesce(alert_key <> '', false) AS valid,

@@ -105,7 +105,7 @@ def format_access_log(spark, root, out: str | None = None, every: int = 10):
     return lines
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) that
 # states what the jobs above return; tests compare each job with it.
 _DISTINCT_LOG = """
 WITH log AS (SELECT DISTINCT * FROM served_log),

@@ -26,7 +26,7 @@ def verify_rate_lines(spark, root):
     return textlog.verify_rate_lines(_lines(spark, root))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) that
 # states what the jobs above return; tests compare each job with it.
 _CLEAN_LINES = """WITH l AS (SELECT log_file, line_no,
   CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS v FROM access_lines)"""

@@ -1,4 +1,4 @@
-"""Request-log analytics against reference SQL over the same tables."""
+"""Request-log analytics against expected-result SQL over the same tables."""
 
 import pytest
 from helpers import assert_same_rows, data_dir, duck

@@ -1,4 +1,4 @@
-"""Text-log parsing and checks against reference SQL and built lines."""
+"""Text-log parsing and checks against expected-result SQL and built lines."""
 
 from datetime import datetime
 

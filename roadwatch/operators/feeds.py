@@ -190,3 +190,22 @@ def alert_type_daily(alerts: DataFrame) -> DataFrame:
                           J.string_member(F.col("doc"), "uuid").alias("uuid"))
             .groupBy("day", "type").agg(F.count(F.lit(1)).alias("rows"),
                                         F.count_distinct("uuid").alias("alerts")))
+
+
+def alert_report_lag(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How fresh the feed is: per UTC day of first sighting, the alerts first
+    seen that day and approximate median and 90th percentile of the delay,
+    in seconds, from the alert's reported time (``reported_ms``) to its first
+    capture.  Alerts without a string uuid or an integer reported_ms are left
+    out; a uuid reported with different times keeps its earliest one.
+    """
+    sightings = (alerts.select(J.string_member(F.col("doc"), "uuid").alias("uuid"), "captured_at",
+                               J.integer_member(F.col("doc"), "reported_ms").alias("reported_ms"))
+                 .filter(F.col("uuid").isNotNull() & F.col("reported_ms").isNotNull())
+                 .groupBy("uuid")
+                 .agg(F.min("captured_at").alias("first_seen"), F.min("reported_ms").alias("reported_ms")))
+    lag = ((F.unix_micros(F.col("first_seen")) - F.col("reported_ms") * 1000) / F.lit(1_000_000)).cast("double")
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    return (sightings.groupBy(utc_date(F.col("first_seen")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("alerts"), q.alias("q"))
+            .select("day", "alerts", F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p90_lag_s")))

@@ -146,3 +146,29 @@ def test_filter_feed_responses(spark, folder):
     root = data_dir(folder)
     assert_same_rows(feeds.filter_feed_responses(read_table(spark, root, "feed_captures")),
                      duck(root, FILTER_FEED_RESPONSES_SQL))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_alert_report_lag(spark, folder):
+    import numpy as np
+    root = data_dir(folder)
+    alerts = feeds.ingest_feed_captures(read_table(spark, root, "feed_captures"))
+    rows = alerts.select("captured_at", F.to_json("doc").alias("doc")).collect()
+    first = {}
+    for r in rows:
+        doc = spark_json(r.doc)
+        uuid, rep = doc.get("uuid"), doc.get("reported_ms")
+        if not isinstance(uuid, str) or not isinstance(rep, int) or isinstance(rep, bool):
+            continue
+        seen, prev = first.get(uuid, (r.captured_at, rep))
+        first[uuid] = (min(seen, r.captured_at), min(prev, rep))
+    by_day = {}
+    for seen, rep in first.values():
+        by_day.setdefault(seen.date(), []).append(seen.timestamp() - rep / 1000)
+    got = {r.day: r for r in feeds.alert_report_lag(alerts).collect()}
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        v = np.sort(np.array(lags))
+        assert got[day].alerts == len(v)
+        for q, est in ((0.5, got[day].p50_lag_s), (0.9, got[day].p90_lag_s)):
+            assert np.mean(v < est - 1e-6) <= q + 0.01 and np.mean(v <= est + 1e-6) >= q - 0.01

@@ -47,7 +47,7 @@ def _count_bounds_le(x: Column, bounds: Column, n: int) -> Column:
 
 
 def with_range(df: DataFrame, order_col: str, num_ranges: int, name: str = "_range",
-               accuracy: int = 10000) -> DataFrame:
+               accuracy: int | None = None) -> DataFrame:
     """``df`` plus column ``name``: the range number (0 .. num_ranges - 1) of
     each row, cut at approximate quantiles of ``order_col``.
 
@@ -56,6 +56,8 @@ def with_range(df: DataFrame, order_col: str, num_ranges: int, name: str = "_ran
     if num_ranges <= 1:
         return df.withColumn(name, F.lit(0))
     cuts = [i / num_ranges for i in range(1, num_ranges)]
+    # Rank error of the cuts is 1/accuracy of the rows; keep it well under one range.
+    accuracy = accuracy or max(10000, 20 * num_ranges)
     bounds = df.agg(F.percentile_approx(order_col, cuts, accuracy)).scalar()
     return (df.withColumn("_bounds", bounds)
             .withColumn(name, _count_bounds_le(F.col(order_col), F.col("_bounds"), len(cuts)))

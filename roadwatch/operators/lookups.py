@@ -235,7 +235,7 @@ def request_key_defects(requests: DataFrame, stored: DataFrame) -> DataFrame:
 def request_status_drift(log: DataFrame, stored: DataFrame, cache: DataFrame) -> DataFrame:
     """Logged 200/404 answers that the current store and snapshot would answer differently."""
     key = F.col("alert_key")
-    checked = (log.dropDuplicates(["request_seq"])
+    checked = (log.select("request_seq", "alert_key", "status").distinct()
                .filter(F.col("status").isin(200, 404) & is_valid_key(key))
                .select("request_seq", "alert_key", F.col("status").alias("recorded_status")))
     keys = checked.groupBy("alert_key").agg(F.count(F.lit(1)).alias("requests"))

@@ -61,7 +61,8 @@ def run_request_batch(spark: SparkSession, requests, cache, stored, log_path: st
     sinks.write_table(answered.drop("doc"), log_path)
     current = cache.select("cache_key", lookups.cached_document(F.col("value")).alias("doc"),
                            F.lit(False).alias("is_new"))
-    first_reads = answered.filter(F.col("source") == "store").dropDuplicates(["alert_key"])
+    # Each key has at most one first store read, so these rows are one per key.
+    first_reads = answered.filter(F.col("source") == "store")
     added = (first_reads.select(F.concat(F.lit("event:"), F.col("alert_key")).alias("cache_key"), "doc",
                                 F.lit(True).alias("is_new"))
              .join(cache.select("cache_key"), "cache_key", "left_anti"))
@@ -98,10 +99,14 @@ def request_status_drift(spark, root):
 
 
 def get_alert(spark, root, key: str | None = None):
-    """Point lookup; without ``key``, the smallest stored key is looked up."""
+    """Point lookup; without ``key``, the smallest stored key is looked up.
+
+    The key is a literal in the plan, so the equality filter reaches the
+    Parquet scan and skips row groups whose key range excludes it."""
     stored = _stored(spark, root)
     if key is None:
-        key = stored.agg(F.min("alert_key")).scalar()
+        key = store.list_alert_ids(stored, 1).first()
+        key = key.alert_key if key is not None else ""
     return store.get_alert(stored, key)
 
 

@@ -92,7 +92,10 @@ def global_running(df: DataFrame, order_col: str, sums: list[str] | tuple[str, .
         *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums],
         *[F.max(f"_total_max_{c}").over(earlier).alias(f"_offset_max_{c}") for c in prior_max])
 
-    joined = local.join(F.broadcast(offsets), _RANGE)
+    # Every range has its offsets row, so a left join keeps the same rows; unlike an
+    # inner join it lets no inferred not-null filter on the range reach below the
+    # input's own shuffles, which keeps them identical (and reusable) across branches.
+    joined = local.join(F.broadcast(offsets), _RANGE, "left")
     return joined.select(
         *df.columns,
         *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"run_{c}") for c in sums],
@@ -123,8 +126,10 @@ def grouped_running(df: DataFrame, group_cols: list[str], order_col: str, sums:
     earlier = (Window.partitionBy(*group_cols).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        *keys, *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}")
-                 for c in sums])
-    joined = local.join(offsets, keys)
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums])
+    # Null-safe keys: a NULL group (or order value) is a group of its own, as in the windows.
+    on = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    joined = local.join(offsets, on)
     return joined.select(*df.columns,
                          *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"run_{c}") for c in sums])

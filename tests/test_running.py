@@ -41,3 +41,10 @@ def test_grouped_running(spark, width):
 def test_global_running_empty(spark):
     df = spark.createDataFrame([], "seq bigint, x bigint")
     assert global_running(df, "seq", sums=["x"], num_ranges=4).count() == 0
+
+
+def test_grouped_running_null_group(spark):
+    rows = [(None, 1, 1), (None, 2, 0), (None, 3, 1), ("a", 1, 1), ("a", 2, 1)]
+    df = spark.createDataFrame(rows, "f string, n bigint, x bigint")
+    got = sorted((r.f or "", r.n, r.run_x) for r in grouped_running(df, ["f"], "n", ["x"], bucket_width=2).collect())
+    assert got == [("", 1, 1), ("", 2, 1), ("", 3, 2), ("a", 1, 1), ("a", 2, 2)]

@@ -15,7 +15,7 @@ bodies are never shuffled for them; ingest de-duplicates the feed bodies once
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import jsondoc as J
@@ -192,6 +192,28 @@ def alert_type_daily(alerts: DataFrame) -> DataFrame:
                                         F.count_distinct("uuid").alias("alerts")))
 
 
+def alert_city_hotspots(alerts: DataFrame) -> DataFrame:
+    """Where the feed reports most: per UTC day, city and reported type, the
+    rows and distinct alert uuids, and the city's rank among the cities of
+    that day and type (1 = most distinct alerts; ties share a rank).
+
+    Alerts without a city (or type) form a NULL city (or type) group of their
+    own, ranked like any other.  The distinct count is grouped on the uuid as
+    well, so a city holding most of the traffic is still spread over tasks;
+    the ranking window runs over the aggregated rows, one per day, type and
+    city.
+    """
+    per_city = (alerts.select(utc_date(F.col("captured_at")).alias("day"),
+                              J.string_member(F.col("doc"), "city").alias("city"),
+                              J.string_member(F.col("doc"), "type").alias("type"),
+                              J.string_member(F.col("doc"), "uuid").alias("uuid"))
+                .groupBy("day", "city", "type").agg(F.count(F.lit(1)).alias("rows"),
+                                                    F.count_distinct("uuid").alias("alerts")))
+    by_alerts = Window.partitionBy("day", "type").orderBy(F.col("alerts").desc())
+    return per_city.select("day", "city", "type", "rows", "alerts",
+                           F.rank().over(by_alerts).cast("int").alias("city_rank"))
+
+
 def alert_report_lag(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """How fresh the feed is: per UTC day of first sighting, the alerts first
     seen that day and approximate median and 90th percentile of the delay,

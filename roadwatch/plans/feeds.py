@@ -76,6 +76,10 @@ def alert_report_lag(spark, root):
     return feeds.alert_report_lag(feeds.ingest_feed_captures(_captures(spark, root)))
 
 
+def alert_city_hotspots(spark, root):
+    return feeds.alert_city_hotspots(feeds.ingest_feed_captures(_captures(spark, root)))
+
+
 def alert_type_daily(spark, root):
     return feeds.alert_type_daily(feeds.ingest_feed_captures(_captures(spark, root)))
 

@@ -172,3 +172,28 @@ def test_alert_report_lag(spark, folder):
         assert got[day].alerts == len(v)
         for q, est in ((0.5, got[day].p50_lag_s), (0.9, got[day].p90_lag_s)):
             assert np.mean(v < est - 1e-6) <= q + 0.01 and np.mean(v <= est + 1e-6) >= q - 0.01
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_alert_city_hotspots(spark, folder):
+    alerts = feeds.ingest_feed_captures(read_table(spark, data_dir(folder), "feed_captures"))
+    groups = {}
+    for r in alerts.select("captured_at", F.to_json("doc").alias("doc")).collect():
+        doc = spark_json(r.doc)
+
+        def text(name):
+            v = doc.get(name)
+            return v if isinstance(v, str) else None
+
+        g = groups.setdefault((r.captured_at.date(), text("city"), text("type")), [0, set()])
+        g[0] += 1
+        if text("uuid") is not None:
+            g[1].add(text("uuid"))
+    want = {}
+    for (day, city, kind), (rows, uuids) in groups.items():
+        rivals = [len(u) for (d, _, k), (_, u) in groups.items() if d == day and k == kind]
+        want[(day, city, kind)] = (rows, len(uuids), 1 + sum(n > len(uuids) for n in rivals))
+    got = {(r.day, r.city, r.type): (r.rows, r.alerts, r.city_rank)
+           for r in feeds.alert_city_hotspots(alerts).collect()}
+    assert got == want
+    assert any(city is None for _, city, _ in want)

@@ -74,3 +74,12 @@ def test_batch_plans_stay_on_the_jvm(spark, job):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(served_jobs.request_totals(spark, data_dir(ROOT)))
     assert "ReadSchema: struct<request_seq:bigint,status:int,source:string>" in plan
+
+
+@pytest.mark.parametrize("job", [served_jobs.running_totals, served_jobs.out_of_order_requests],
+                         ids=lambda f: f.__name__)
+def test_running_totals_scan_the_log_unfiltered(spark, job):
+    # The range of a row is computed once, above the de-duplication; no filter
+    # on it may reach the scans, or the branches could not share one shuffle.
+    scans = [line for line in _plan(job(spark, data_dir(ROOT))).splitlines() if "FileScan parquet" in line]
+    assert scans and all("DataFilters: []" in line for line in scans)

@@ -101,14 +101,21 @@ def plain_id_text(v: Column) -> Column:
                   F.variant_get(v, "$", "decimal(38,0)").cast("string")))
 
 
+# A JSON string (kept as it is) or an integral double as to_json writes it
+# below 1e7 ("100.0"); parse_json already writes decimals without trailing zeros.
+_STRING_OR_WHOLE_DOUBLE = r'("(?:[^"\\]|\\.)*")|(-?[0-9]+)\.0(?![0-9Ee])'
+
+
 def canonical_json(v: Column) -> Column:
-    """Text that is equal exactly when two variants are equal JSON values."""
-    return F.to_json(v)
+    """Text that is equal when two variants are equal JSON values, numbers
+    compared by value: 100, 100.0 and 1E2 all read 100.  Integral numbers
+    of 1e7 or more spelled with an exponent keep their double form."""
+    return F.regexp_replace(F.to_json(v), _STRING_OR_WHOLE_DOUBLE, "$1$2")
 
 
 def content_hash(v: Column) -> Column:
     """256-bit digest of a document's canonical JSON, for grouping copies."""
-    return F.sha2(F.to_json(v), 256)
+    return F.sha2(canonical_json(v), 256)
 
 
 def strict_utf8(body: Column) -> Column:

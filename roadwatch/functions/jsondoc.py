@@ -104,13 +104,39 @@ def plain_id_text(v: Column) -> Column:
 # A JSON string (kept as it is) or an integral double as to_json writes it
 # below 1e7 ("100.0"); parse_json already writes decimals without trailing zeros.
 _STRING_OR_WHOLE_DOUBLE = r'("(?:[^"\\]|\\.)*")|(-?[0-9]+)\.0(?![0-9Ee])'
+# A JSON string, or a double as to_json writes it from 1e7 up ("1.5E10").
+_STRING_OR_EXPONENT = r'("(?:[^"\\]|\\.)*")|(-?[0-9]\.[0-9]+E[0-9]+)'
+_MARK = "\u0000"
+
+
+def _plain_integer(token: Column) -> Column:
+    """``d.fffE<n>`` as plain integer digits when it is integral (at most n
+    fraction digits); the token unchanged otherwise."""
+    lead = F.regexp_extract(token, r"^(-?[0-9])\.", 1)
+    frac = F.regexp_extract(token, r"\.([0-9]+)E", 1)
+    n = F.regexp_extract(token, r"E([0-9]+)$", 1).cast("int")
+    return F.when(F.length(frac) <= n, F.concat(lead, frac, F.repeat(F.lit("0"), n - F.length(frac)))) \
+        .otherwise(token)
+
+
+def _expand_exponents(text: Column) -> Column:
+    """Integral doubles written with an exponent, rewritten as plain integers.
+
+    Strings and exponent numbers are cut out between marks (to_json escapes
+    the mark character inside strings), so odd pieces are tokens: strings
+    stay, numbers are rewritten.  Texts without a digit-E-digit skip it."""
+    pieces = F.split(F.regexp_replace(text, _STRING_OR_EXPONENT, f"{_MARK}$1$2{_MARK}"), _MARK, -1)
+    fixed = F.transform(pieces, lambda p, i: F.when((i % 2 == 1) & ~p.startswith('"'), _plain_integer(p))
+                        .otherwise(p))
+    return F.when(text.rlike("[0-9]E[0-9]"), F.array_join(fixed, "")).otherwise(text)
 
 
 def canonical_json(v: Column) -> Column:
-    """Text that is equal when two variants are equal JSON values, numbers
-    compared by value: 100, 100.0 and 1E2 all read 100.  Integral numbers
-    of 1e7 or more spelled with an exponent keep their double form."""
-    return F.regexp_replace(F.to_json(v), _STRING_OR_WHOLE_DOUBLE, "$1$2")
+    """Text that is equal when two variants are equal JSON values, integral
+    numbers compared by value: 100, 100.0 and 1E2 all read 100, and 1e10
+    reads 10000000000.  Non-integral doubles keep to_json's spelling, so
+    those of 1e7 or more, or under 1e-3, differ from a decimal spelling."""
+    return F.regexp_replace(_expand_exponents(F.to_json(v)), _STRING_OR_WHOLE_DOUBLE, "$1$2")
 
 
 def content_hash(v: Column) -> Column:

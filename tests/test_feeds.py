@@ -202,9 +202,11 @@ def test_alert_city_hotspots(spark, folder):
 def test_dedup_alerts_compares_numbers_by_value(spark):
     texts = ['{"n": 100, "loc": {"x": 1.5}}', '{"loc": {"x": 1.50}, "n": 1E2}', '{"n": 100.0, "loc": {"x": 15e-1}}',
              '{"n": "100.0", "loc": {"x": 1.5}}', '{"n": "100", "loc": {"x": 1.5}}', '{"n": 101, "loc": {"x": 1.5}}',
-             '{"n": -3.0, "s": "a\\"b 2.0"}', '{"n": -3, "s": "a\\"b 2.0"}']
+             '{"n": -3.0, "s": "a\\"b 2.0"}', '{"n": -3, "s": "a\\"b 2.0"}',
+             '{"n": 1e10, "s": "1.0E10"}', '{"n": 10000000000, "s": "1.0E10"}', '{"n": 1.5e10, "s": "1.0E10"}',
+             '{"n": 1.23456789e7}', '{"n": 12345678.9}']
     rows = [(f"id{i}", 1, i, t) for i, t in enumerate(texts)]
     alerts = spark.createDataFrame(rows, "alert_id string, capture_id bigint, pos int, t string") \
         .select("alert_id", "capture_id", "pos", F.parse_json("t").alias("doc"))
     got = {r.pos: r.copies for r in feeds.dedup_alerts(alerts).collect()}
-    assert got == {0: 3, 3: 1, 4: 1, 5: 1, 6: 2}
+    assert got == {0: 3, 3: 1, 4: 1, 5: 1, 6: 2, 8: 2, 10: 1, 11: 1, 12: 1}

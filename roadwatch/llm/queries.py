@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import exact_dedup, mixing, packing, quality, simhash
+from roadwatch.llm import (exact_dedup, main_text, mixing, order_minhash, packing, passages, pseudo_likelihood, quality,
+                           simhash)
 from roadwatch.llm.tables import read_table
 
 #: Corpus tree: curated sites against the open crawl, then language, then source.
@@ -50,3 +51,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = quality.train(docs, read_table(spark, root, "labels").filter(~held_out))
     return quality.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(read_table(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the 50-word passages it shares with earlier ones."""
+    return passages.passage_report(read_table(spark, root, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order-sensitive fingerprints of all documents, compared with edited and neighbouring texts."""
+    return order_minhash.compare_with_edits(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's words follow from the words around them."""
+    return pseudo_likelihood.score_documents(read_table(spark, root, "documents"))

@@ -48,7 +48,7 @@ def spanning_links(links: DataFrame) -> DataFrame:
 
     A dense group of n nodes leaves a task as fewer than n links.
     """
-    return links.select("node", "root").mapInPandas(_forest, "node long, root long")
+    return links.select("node", "root").filter("node <> root").mapInPandas(_forest, "node long, root long")
 
 
 def _lowest(links: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ HIDDEN = 24
 PASSES = 2
 #: Training predicts every 16th word, with another start in each pass; scoring predicts all.
 STRIDE = 16
-_ROWS = 8192
+_ROWS = 1024
 _COUNTER_WORDS = 400_000
 _CACHE_WORDS = 400_000
 _SHAPES = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
@@ -41,6 +41,9 @@ _SHAPES = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
 
 def shared_class(word: bytes) -> int:
     """Class of a word that is not among the frequent ones."""
+    plain = word.strip(b".,;:!?\"'()")
+    if plain.isalpha() and plain.islower():  # most words; the same as below, without decoding
+        return FREQUENT + min(len(word) - 1, 2 * _LENGTHS - 1) // 2
     text = word.decode()
     letters = text.strip(".,;:!?\"'()")
     kind = (0 if letters.islower() and letters.isalpha() else 1 if letters.istitle() and letters.isalpha() else
@@ -66,6 +69,17 @@ class Vocabulary:
             return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
+_VOCABULARIES: dict[tuple[bytes, ...], Vocabulary] = {}
+
+
+def vocabulary_of(frequent: list[bytes]) -> Vocabulary:
+    """The vocabulary of this Python worker, which later tasks go on using."""
+    if tuple(frequent) not in _VOCABULARIES:
+        _VOCABULARIES.clear()
+        _VOCABULARIES[tuple(frequent)] = Vocabulary(frequent)
+    return _VOCABULARIES[tuple(frequent)]
+
+
 def count_words(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
     """The ``limit`` most frequent words of all documents, ties in byte order."""
 
@@ -103,20 +117,24 @@ def contexts(classes: np.ndarray) -> np.ndarray:
 
 
 def forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all classes for each gap."""
+    """Hidden layer and output of all classes for each gap, the highest output being 0."""
     sides, out, bias = unpack(weights)
-    hidden = np.tanh(sum(table[c] for table, c in zip(sides, around)))
-    logits = hidden @ out + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return hidden, logits
+    hidden = sides[0][around[0]]
+    for table, c in zip(sides[1:], around[1:]):
+        hidden += table[c]
+    np.tanh(hidden, out=hidden)
+    outputs = hidden @ out
+    outputs += bias
+    outputs -= outputs.max(axis=1, keepdims=True)
+    return hidden, outputs
 
 
 def learn(weights: np.ndarray, around: np.ndarray, words: np.ndarray, rate: float) -> None:
     """One gradient step, in place."""
     sides, out, bias = unpack(weights)
-    hidden, logits = forward(weights, around)
-    error = np.exp(logits)
+    hidden, error = forward(weights, around)
+    np.exp(error, out=error)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(words)), words] -= 1
     error *= rate / len(words)
     back = (error @ out.T) * (1 - hidden ** 2)
@@ -136,7 +154,7 @@ def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES, stride:
         start, rate = weights, 4.0 / (1 + number)
 
         def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            vocabulary, own, seen = Vocabulary(frequent), start.copy(), 0
+            vocabulary, own, seen = vocabulary_of(frequent), start.copy(), 0
             around, words, held = [], [], 0
             for batch in batches:
                 for text in batch["text"]:
@@ -173,8 +191,9 @@ def log_likelihood(weights: np.ndarray, classes: np.ndarray) -> float:
     """Sum over all words of their log-probability, given the words around them."""
     total, around = 0.0, contexts(classes)
     for at in range(0, len(classes), _ROWS):
-        some = classes[at:at + _ROWS]
-        total += float(forward(weights, around[:, at:at + _ROWS])[1][np.arange(len(some)), some].sum(dtype=np.float64))
+        some, outputs = classes[at:at + _ROWS], forward(weights, around[:, at:at + _ROWS])[1]
+        chosen = outputs[np.arange(len(some)), some]
+        total += float((chosen - np.log(np.exp(outputs, out=outputs).sum(axis=1))).sum(dtype=np.float64))
     return total
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.boosting import Forest, fit
 from roadwatch.llm.dom import Node, blocks_of, measures, parse, text_of
 from roadwatch.llm.page_layouts import sample_page
+from roadwatch.llm.tables import in_small_batches
 
 TRAINING_PAGES = 1200
 _BLOCKS_AT_ONCE = 20_000
@@ -88,5 +89,5 @@ def extract(pages: DataFrame, model: Forest | None = None) -> DataFrame:
     def text(html: pd.Series) -> pd.Series:
         return pd.Series(list(main_texts(list(html), model)), dtype=object)
 
-    found = pages.select("page_id", "url", text(F.coalesce("html", F.lit(""))).alias("text"))
+    found = in_small_batches(pages).select("page_id", "url", text(F.coalesce("html", F.lit(""))).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -15,10 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from roadwatch.llm.tables import text_or_empty
 
@@ -27,10 +25,9 @@ MAX_LEAVES = 100_000
 _SLICES = 4096
 
 
-@F.pandas_udf(LongType())
-def word_count(texts: pd.Series) -> pd.Series:
+def word_count(text: Column) -> Column:
     """Words between ASCII white space, the default measure of tokens."""
-    return pd.Series([len(t.encode().split()) for t in texts], dtype="int64")
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
 def share_out(budget: float, wants: Sequence[tuple[float, float]]) -> list[float]:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import text_or_empty
+from roadwatch.llm.tables import in_small_batches, text_or_empty
 from roadwatch.llm.word_runs import mixed, run_hashes, word_hashes, words_of
 from roadwatch.operators.running import with_range
 
@@ -101,7 +101,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     n_parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     rows = with_range(rows, "doc_id", n_parts, "part")
     # One row per range: where the first document of each range is needed again.
     tops = sorted(tuple(r) for r in rows.groupBy("part").agg(F.max("doc_id")).collect())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from roadwatch.llm.tables import saved, text_or_empty
+from roadwatch.llm.tables import in_small_batches, saved, text_or_empty
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
@@ -31,7 +31,7 @@ BLOCK_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 100_000
 _WORDS_AT_ONCE = 200
 _TEXT_AT_ONCE = 1 << 20
 
@@ -132,7 +132,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS
                          for i, at in enumerate(range(0, len(ids), 4 * length))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), text_or_empty().alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("string").alias("doc_id"), text_or_empty().alias("text"))
     cut = texts.mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids binary")
     return cut.withColumn("doc_id", F.col("doc_id").cast("long"))
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import saved, text_or_empty
+from roadwatch.llm.tables import in_small_batches, saved, text_or_empty
 from roadwatch.llm.word_runs import run_hashes, run_values, word_hashes, words_of
 
 WINDOW_WORDS = 50
@@ -94,7 +94,7 @@ def _overviews(docs: DataFrame) -> DataFrame:
 
 def _texts(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
 def _rewritten(docs: DataFrame, overviews: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import saved, text_or_empty
+from roadwatch.llm.tables import in_small_batches, saved, text_or_empty
 from roadwatch.llm.word_runs import words_of
 
 CLASSES = 256
@@ -34,8 +34,8 @@ PASSES = 2
 #: Training predicts every 16th word, with another start in each pass; scoring predicts all.
 STRIDE = 16
 _ROWS = 1024
-_COUNTER_WORDS = 400_000
-_CACHE_WORDS = 400_000
+_COUNTER_WORDS = 200_000
+_CACHE_WORDS = 200_000
 _SHAPES = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
 
 
@@ -93,7 +93,7 @@ def count_words(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
                     seen = Counter()
         yield pd.DataFrame({"word": list(seen), "n": pd.Series(list(seen.values()), dtype="int64")})
 
-    found = docs.select(text_or_empty().alias("text")).mapInPandas(counts, "word binary, n long")
+    found = in_small_batches(docs).select(text_or_empty().alias("text")).mapInPandas(counts, "word binary, n long")
     top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
     return [bytes(r["word"]) for r in top.collect()]
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import text_or_empty
+from roadwatch.llm.tables import in_small_batches, text_or_empty
 
 #: Labelled rows used for training, at most; more rows change the weights very little.
 MAX_TRAINING_ROWS = 20_000
@@ -85,7 +85,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     """
     chosen = (labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def measure(batches):
         for batch in batches:
@@ -110,10 +110,10 @@ def quality_score(text: Column, model: Ranking) -> Column:
 
 def score_documents(docs: DataFrame, model: Ranking) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1: good) for every row of ``docs``, repeated rows included."""
-    scored = docs.select("doc_id", quality_score(F.col("text"), model).alias("score"))
+    scored = in_small_batches(docs).select("doc_id", quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: Ranking) -> DataFrame:
     """The rows of ``docs`` that score as good, columns unchanged."""
-    return docs.filter(quality_score(F.col("text"), model) >= CUT)
+    return in_small_batches(docs).filter(quality_score(F.col("text"), model) >= CUT)

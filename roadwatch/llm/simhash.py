@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import components, spanning_links
-from roadwatch.llm.tables import saved, text_or_empty
+from roadwatch.llm.tables import in_small_batches, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -106,7 +106,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     ``doc_id`` belongs to its group but never names it; ``component_id`` is NULL
     if no row of the group has an id.  Other columns are ignored.
     """
-    rows = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    rows = saved(in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
                              fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     roots = components(spanning_links(close_pairs(prints.select("fingerprint"), max_bits)))

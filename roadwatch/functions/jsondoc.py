@@ -8,6 +8,8 @@ text regardless of member order or spacing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,16 +21,39 @@ _END_MARKER = "\\u0001roadwatch:end-of-value\\u0001"
 _END_MARKER_VALUE = "\u0001roadwatch:end-of-value\u0001"
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def present(value: Column) -> Column:
+    """Keeps the rows where ``value`` is not NULL, evaluated once for the test and the result (use in a select)."""
+    return F.explode(F.filter(F.array(value), lambda v: v.isNotNull()))
+
+
 def parse_json_strict(text: Column) -> Column:
     """Parse text holding exactly one JSON value; NULL for anything else.
 
     Rejects truncated text, trailing content, a leading byte-order mark,
     non-standard literals (NaN, Infinity) and objects with repeated member names.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER_VALUE))
-                & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return computed_once(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))),
+        lambda wrapped: F.when((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER_VALUE))
+                               & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+                               F.try_variant_get(wrapped, "$[0]", "variant")))
+
+
+def parse_array_strict(text: Column) -> Column:
+    """Elements of text holding exactly one JSON array, as ``array<variant>``; NULL for anything else.
+
+    Each element is a value of its own, so only elements, not whole arrays, must fit in a variant.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END_MARKER}"]]')), "array<array<variant>>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return computed_once(wrapped, lambda w: F.when(
+        (F.size(w) == 2) & (F.try_variant_get(F.get(F.get(w, F.lit(1)), F.lit(0)), "$", "string")
+                            == F.lit(_END_MARKER_VALUE)), F.get(w, F.lit(0))))
 
 
 def json_kind(v: Column) -> Column:
@@ -44,7 +69,7 @@ def json_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$", "struct<_any:variant>").isNotNull()
 
 
 def as_members(v: Column) -> Column:
@@ -54,8 +79,7 @@ def as_members(v: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """Parse text that must be exactly one JSON object; NULL otherwise."""
-    v = parse_json_strict(text)
-    return F.when(is_object(v), v)
+    return computed_once(parse_json_strict(text), lambda v: F.when(is_object(v), v))
 
 
 def member(v: Column, name: str) -> Column:
@@ -101,42 +125,42 @@ def plain_id_text(v: Column) -> Column:
                   F.variant_get(v, "$", "decimal(38,0)").cast("string")))
 
 
-# A JSON string (kept as it is) or an integral double as to_json writes it
-# below 1e7 ("100.0"); parse_json already writes decimals without trailing zeros.
-_STRING_OR_WHOLE_DOUBLE = r'("(?:[^"\\]|\\.)*")|(-?[0-9]+)\.0(?![0-9Ee])'
-# A JSON string, or a double as to_json writes it from 1e7 up ("1.5E10").
-_STRING_OR_EXPONENT = r'("(?:[^"\\]|\\.)*")|(-?[0-9]\.[0-9]+E[0-9]+)'
+# A JSON string of any length, matched without backtracking.
+_STRING = r'("(?:[^"\\]|\\.)*+")'
+# A JSON string (kept as it is), a negative zero, or a whole double as to_json writes it ("100.0").
+_STRING_OR_WHOLE = _STRING + r"|-(0)(?:\.0)?(?![0-9.Ee])|(-?[0-9]+)\.0(?![0-9Ee])"
+# A JSON string, or a double as to_json writes very large and very small ones ("1.5E10", "1.0E-5").
+_STRING_OR_EXPONENT = _STRING + r"|(-?[0-9]\.[0-9]+E-?[0-9]+)"
 _MARK = "\u0000"
 
 
-def _plain_integer(token: Column) -> Column:
-    """``d.fffE<n>`` as plain integer digits when it is integral (at most n
-    fraction digits); the token unchanged otherwise."""
-    lead = F.regexp_extract(token, r"^(-?[0-9])\.", 1)
-    frac = F.regexp_extract(token, r"\.([0-9]+)E", 1)
-    n = F.regexp_extract(token, r"E([0-9]+)$", 1).cast("int")
-    return F.when(F.length(frac) <= n, F.concat(lead, frac, F.repeat(F.lit("0"), n - F.length(frac)))) \
-        .otherwise(token)
-
+def _plain_number(token: Column) -> Column:
+    """``d.fffE<n>`` written out without its exponent."""
+    sign, lead = F.regexp_extract(token, "^-?", 0), F.regexp_extract(token, "([0-9])[.]", 1)
+    digits = F.concat(lead, F.regexp_extract(token, "[.]([0-9]*?)0*E", 1))
+    n = F.regexp_extract(token, "E(-?[0-9]+)$", 1).cast("int")
+    point = n + 1  # digits before the decimal point
+    return F.concat(sign, F.when(n < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                    .when(F.length(digits) <= point, F.rpad(digits, point, "0"))
+                    .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                        F.substring(digits, point + 1, F.length(digits)))))
 
-def _expand_exponents(text: Column) -> Column:
-    """Integral doubles written with an exponent, rewritten as plain integers.
 
-    Strings and exponent numbers are cut out between marks (to_json escapes
+def _without_exponents(text: Column) -> Column:
+    """Strings and exponent numbers are cut out between marks (to_json escapes
     the mark character inside strings), so odd pieces are tokens: strings
     stay, numbers are rewritten.  Texts without a digit-E-digit skip it."""
     pieces = F.split(F.regexp_replace(text, _STRING_OR_EXPONENT, f"{_MARK}$1$2{_MARK}"), _MARK, -1)
-    fixed = F.transform(pieces, lambda p, i: F.when((i % 2 == 1) & ~p.startswith('"'), _plain_integer(p))
+    fixed = F.transform(pieces, lambda p, i: F.when((i % 2 == 1) & ~p.startswith('"'), _plain_number(p))
                         .otherwise(p))
-    return F.when(text.rlike("[0-9]E[0-9]"), F.array_join(fixed, "")).otherwise(text)
+    return F.when(text.rlike("[0-9]E-?[0-9]"), F.array_join(fixed, "")).otherwise(text)
 
 
 def canonical_json(v: Column) -> Column:
-    """Text that is equal when two variants are equal JSON values, integral
-    numbers compared by value: 100, 100.0 and 1E2 all read 100, and 1e10
-    reads 10000000000.  Non-integral doubles keep to_json's spelling, so
-    those of 1e7 or more, or under 1e-3, differ from a decimal spelling."""
-    return F.regexp_replace(_expand_exponents(F.to_json(v)), _STRING_OR_WHOLE_DOUBLE, "$1$2")
+    """Text that is equal when two variants are equal JSON values, numbers
+    compared by value: 100, 100.0 and 1E2 all read 100, and 1e-5 reads 0.00001."""
+    return computed_once(F.to_json(v), lambda text: F.regexp_replace(
+        _without_exponents(text), _STRING_OR_WHOLE, "$1$2$3"))
 
 
 def content_hash(v: Column) -> Column:

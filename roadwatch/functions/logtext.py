@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 _STAMP = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3})"
 _SECOND = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
-# Groups: 1 stamp, 2 millis, 3 HIT|MISS, 4 key, 5 whole seconds, 6 milliseconds.
-ACCESS_PATTERN = (r"(?s)^" + _STAMP + r" - \[CACHE (HIT|MISS)\] id=(.*) at " + _SECOND
-                  + r" \| Time: (\d+)\.(\d{3})s\z")
+# Groups: 1 stamp, 2 millis, 3 HIT|MISS, 4 key, 5 time, 6 whole seconds, 7 milliseconds.
+ACCESS_PATTERN = (r"(?s)^" + _STAMP + r" - \[CACHE (HIT|MISS)\] id=(.*) at (" + _SECOND
+                  + r") \| Time: (\d+)\.(\d{3})s\z")
 # Groups: 1 stamp, 2 millis, 3 status, 4 key.
 ERROR_PATTERN = r"(?s)^" + _STAMP + r" - ❌ Error (\d+) for id=(.*)\z"
 # Groups: 1 stamp, 2 millis, 3 n, 4 h, 5 m, 6-7 hit rate, 8-9 miss rate.
@@ -35,8 +35,13 @@ def stamp_to_ntz(stamp: Column, millis: Column) -> Column:
     return F.concat(stamp, F.lit("."), millis).try_cast("timestamp_ntz")
 
 
+def log_second(ts: Column) -> Column:
+    """A wall-clock time to the second, whatever the session time zone."""
+    return F.substring(ts.cast("string"), 1, 19)
+
+
 def log_prefix(ts: Column) -> Column:
-    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss,SSS"), F.lit(" - "))
+    return F.concat(log_second(ts), F.lit(","), F.rpad(F.substring(ts.cast("string"), 21, 3), 3, "0"), F.lit(" - "))
 
 
 def seconds_3dp(elapsed_us: Column) -> Column:
@@ -56,7 +61,7 @@ def access_line(outcome: Column, key: Column, ts: Column, elapsed_us: Column, st
     hit_miss = F.concat(
         log_prefix(ts),
         F.when(outcome == "hit", F.lit("[CACHE HIT] id=")).otherwise(F.lit("[CACHE MISS] id=")),
-        shown_key, F.lit(" at "), F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
+        shown_key, F.lit(" at "), log_second(ts),
         F.lit(" | Time: "), seconds_3dp(elapsed_us), F.lit("s"))
     error = F.concat(log_prefix(ts), F.lit("❌ Error "), status.cast("string"),
                      F.lit(" for id="), shown_key)

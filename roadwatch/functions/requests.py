@@ -29,12 +29,7 @@ def rate_bp(part: Column, total: Column) -> Column:
     """10000 * part / total rounded half up, in integer arithmetic; NULL for 0."""
     total = F.nullif(total, F.lit(0)).cast("decimal(38,0)")
     numerator = F.lit(20000).cast("decimal(38,0)") * part.cast("decimal(38,0)") + total
-    return F.floor(numerator / (F.lit(2) * total)).cast("bigint")
-
-
-def cache_key(key: Column) -> Column:
-    """The cache key of an alert key."""
-    return F.concat(F.lit(CACHE_PREFIX), key)
+    return F.call_function("div", numerator, F.lit(2) * total)
 
 
 def key_from_cache_key(cache_key_col: Column) -> Column:
@@ -53,8 +48,3 @@ def seeded_int(lo: int, hi: int, seed, salt: str, *parts: Column) -> Column:
     """Integer uniform over [lo, hi] drawn from :func:`seeded_hash`."""
     h = F.conv(F.substring(seeded_hash(seed, salt, *parts), 1, 12), 16, 10).cast("bigint")
     return (F.lit(lo) + h % F.lit(hi - lo + 1)).cast("int")
-
-
-def elapsed_us(start: Column, end: Column) -> Column:
-    """Duration of a request in microseconds."""
-    return F.timestamp_diff("MICROSECOND", start, end)

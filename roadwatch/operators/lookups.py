@@ -21,10 +21,9 @@ from roadwatch.functions import jsondoc as J
 from roadwatch.functions.requests import is_valid_key, key_from_cache_key
 from roadwatch.operators.skew import split_join
 
-# Error texts of the lookup service's responses, as it words them: missing or
-# empty id (400) and unknown id (404).  The 500 text is this library's own.
-MISSING_ID_ERROR = "Debe proporcionar 'id'"
-NOT_FOUND_ERROR = "No se encontró el evento"
+# Error texts of responses with status 400, 404 and 500.
+MISSING_ID_ERROR = "the request names no alert"
+NOT_FOUND_ERROR = "no stored alert has this key"
 UNREADABLE_ERROR = "stored document could not be read"
 
 CACHE_PAYLOAD_MEMBER = "extra_payload"

@@ -4,17 +4,14 @@ Every draw is a function of the seed, a salt naming the draw, and the row's
 own values (a keyed hash), never of partitioning or task order, so a re-run or
 a retried task draws the same rows.  "n smallest hashes" is a uniform draw of
 an n-subset without replacement; "order by hash" is a uniform permutation.
-All inputs here are bounded by the id listing's cap, and the plan builder runs
-one small numpy routine per load cycle, with cycles spread over tasks.
+All inputs here are bounded by the id listing's cap, and load cycles are spread
+over tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from roadwatch.functions.requests import seeded_hash, seeded_int
 
@@ -64,102 +61,45 @@ def shuffle_take(rows: DataFrame, n: int = 60, seed=DEFAULT_SEED) -> DataFrame:
                         "alert_key", "class", "copy")
 
 
-def _plan_builder():
-    """Return the plan routine as a closure, so Python workers receive it by
-    value and need nothing but numpy to run it."""
-
-    def build_plan(rng: np.random.Generator, hot: np.ndarray, cold: np.ndarray,
-                   target: int, per_round: int) -> np.ndarray:
-        """One cycle's plan, grown in rounds and then shuffled and cut to ``target``.
-
-        A round appends every hot key (in random order) 2 or 3 times, then
-        min(per_round, len(cold)) cold keys drawn without replacement 1 or 2
-        times each; appending stops as soon as the plan reaches ``target``.
-        """
-        if len(hot) + len(cold) == 0 or target <= 0:
-            return np.empty(0, dtype=object)
-        keys, reps, total = [], [], 0
-        while total < target:
-            for key in rng.permutation(hot):
-                r = int(rng.integers(2, 4))
-                keys.append(key)
-                reps.append(r)
-                total += r
-                if total >= target:
-                    break
-            if total >= target:
-                break
-            k = min(per_round, len(cold))
-            for key in (rng.choice(cold, size=k, replace=False) if k else []):
-                r = int(rng.integers(1, 3))
-                keys.append(key)
-                reps.append(r)
-                total += r
-                if total >= target:
-                    break
-        plan = np.repeat(np.array(keys, dtype=object), reps)
-        rng.shuffle(plan)
-        return plan[:target]
-
-    return build_plan
-
-
-build_plan = _plan_builder()
-
-
-def _plans(cycles: DataFrame, seed: int, target: int, per_round: int, n_hot: int | None) -> DataFrame:
-    """cycle, hot, cold (sorted key arrays) -> cycle, position, alert_key.
-
-    With ``n_hot`` the cycle's hot keys are drawn anew from hot + cold.
+def _plans(classed: DataFrame, target: int, per_round: int, seed) -> DataFrame:
+    """Plans of ``target`` requests from each cycle's keys (``cycle``, ``alert_key``, ``class``).
+
+    Every key gets a place in every round that could be needed: hot keys first,
+    in random order, then ``per_round`` random cold keys.  A plan takes places
+    in order until their repeats reach ``target``, and is then shuffled.
     """
-    build = _plan_builder()
-
-    @pandas_udf("array<string>")
-    def plan_udf(cycle: pd.Series, hot: pd.Series, cold: pd.Series) -> pd.Series:
-        out = []
-        for c, h, k in zip(cycle, hot, cold):
-            rng = np.random.default_rng([int(seed), int(c)])
-            h, k = np.asarray(h, dtype=object), np.asarray(k, dtype=object)
-            if n_hot is not None:
-                pool = np.concatenate([h, k])
-                if len(pool) < n_hot:
-                    out.append([])
-                    continue
-                pick = rng.permutation(len(pool))
-                h, k = np.sort(pool[pick[:n_hot]]), np.sort(pool[pick[n_hot:]])
-            out.append(list(build(rng, h, k, target, per_round)))
-        return pd.Series(out)
-
-    planned = cycles.select("cycle", plan_udf("cycle", "hot", "cold").alias("plan"))
-    return planned.select("cycle", F.posexplode("plan").alias("position", "alert_key")) \
-        .select(F.col("cycle").cast("int"), F.col("position").cast("int"), "alert_key")
-
-
-def _key_arrays(classed: DataFrame) -> DataFrame:
-    """One row: the sorted hot and cold key arrays (bounded by the listing cap)."""
-    return classed.agg(
-        F.sort_array(F.collect_list(F.when(F.col("class") == "hot", F.col("alert_key")))).alias("hot"),
-        F.sort_array(F.collect_list(F.when(F.col("class") == "cold", F.col("alert_key")))).alias("cold"))
+    key, hot = F.col("alert_key"), F.col("class") == "hot"
+    cycle = Window.partitionBy("cycle")
+    smallest_round = 2 * F.count_if(hot).over(cycle) + F.least(F.count_if(~hot).over(cycle), F.lit(per_round))
+    rounds = F.sequence(F.lit(1), F.ceil(F.lit(target) / F.col("smallest_round")).cast("int"))
+    places = (classed.filter(key.isNotNull()).withColumn("smallest_round", smallest_round)
+              .select("cycle", "alert_key", "class", F.explode(rounds).alias("round"))
+              .withColumn("_draw", seeded_hash(seed, "place", F.col("cycle"), F.col("round"), key)))
+    rank = F.row_number().over(Window.partitionBy("cycle", "round", "class").orderBy("_draw", "alert_key"))
+    repeats = F.when(hot, seeded_int(2, 3, seed, "again", F.col("cycle"), F.col("round"), key)) \
+        .otherwise(seeded_int(1, 2, seed, "again", F.col("cycle"), F.col("round"), key))
+    places = places.withColumn("rank", rank).filter(hot | (F.col("rank") <= per_round)).withColumn("repeats", repeats)
+    so_far = Window.partitionBy("cycle").orderBy("round", F.desc("class"), "rank")
+    filled = F.sum("repeats").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    requests = (places.withColumn("filled", F.coalesce(filled, F.lit(0))).filter(F.col("filled") < target)
+                .select("cycle", "round", "alert_key", F.explode(F.sequence(F.lit(1), "repeats")).alias("copy")))
+    shuffled = Window.partitionBy("cycle").orderBy(
+        seeded_hash(seed, "position", F.col("cycle"), F.col("round"), key, F.col("copy")), "alert_key", "copy")
+    return (requests.withColumn("position", F.row_number().over(shuffled) - 1)
+            .filter(F.col("position") < target).select("cycle", "position", "alert_key"))
 
 
 def plan_request_batch(classed: DataFrame, target: int = 60, per_round: int = 10,
                        seed=DEFAULT_SEED) -> DataFrame:
     """One cycle's request plan over a hot/cold split of the working set."""
-    spark = classed.sparkSession
-    arrays = _key_arrays(classed.filter(F.col("alert_key").isNotNull()))
-    one = (spark.range(1, 2)
-           .select(F.col("id").alias("cycle"), arrays.select("hot").scalar().alias("hot"),
-                   arrays.select("cold").scalar().alias("cold"))
-           .filter(F.size("hot") + F.size("cold") > 0))
-    return _plans(one, int(seed), target, per_round, None).select("position", "alert_key")
+    return _plans(classed.withColumn("cycle", F.lit(0)), target, per_round, seed).select("position", "alert_key")
 
 
 def plan_request_cycles(sample: DataFrame, cycles: int = 100, n_hot: int = 10, target: int = 60,
                         per_round: int = 10, seed=DEFAULT_SEED) -> DataFrame:
     """Plans of cycles 1..cycles, each drawing its own hot keys from the same sample."""
-    spark = sample.sparkSession
-    keys = sample.agg(F.sort_array(F.collect_list("alert_key"))).scalar()
-    numbered = (spark.range(1, cycles + 1, numPartitions=max(1, min(cycles, 64)))
-                .select(F.col("id").alias("cycle"), F.array().cast("array<string>").alias("hot"),
-                        keys.alias("cold")))
-    return _plans(numbered, int(seed), target, per_round, n_hot)
+    keys = sample.select("alert_key", F.explode(F.sequence(F.lit(1), F.lit(cycles))).alias("cycle"))
+    draw = Window.partitionBy("cycle").orderBy(seeded_hash(seed, "cycle", F.col("cycle"), F.col("alert_key")), "alert_key")
+    classed = keys.select("cycle", "alert_key", F.when(F.row_number().over(draw) <= n_hot, "hot").otherwise("cold")
+                          .alias("class"), F.count(F.lit(1)).over(Window.partitionBy("cycle")).alias("keys"))
+    return _plans(classed.filter(F.col("keys") >= n_hot).drop("keys"), target, per_round, seed)

@@ -13,16 +13,8 @@ from pyspark.sql import functions as F
 from roadwatch.functions import jsondoc as J
 
 
-def _parsed(seeds: DataFrame) -> DataFrame:
-    return seeds.select("file_name", J.parse_json_strict(F.col("content")).alias("value"))
-
-
-def _array(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def _elements(seeds: DataFrame) -> DataFrame:
-    return _parsed(seeds).select("file_name", F.posexplode(_array(F.col("value"))).alias("idx", "element"))
+    return seeds.select("file_name", F.posexplode(J.parse_array_strict(F.col("content"))).alias("idx", "element"))
 
 
 def seed_alert_id(element: Column, file_name: Column, idx: Column) -> Column:
@@ -41,11 +33,9 @@ def ingest_seed_arrays(seeds: DataFrame) -> DataFrame:
 
 def seed_array_rejects(seeds: DataFrame) -> DataFrame:
     """Unreadable files (bad_json, not_array) and non-object elements (not_object)."""
-    parsed = _parsed(seeds)
-    is_array = F.coalesce(F.schema_of_variant(F.col("value")).startswith("ARRAY"), F.lit(False))
-    files = (parsed.filter(F.col("value").isNull() | ~is_array)
-             .select("file_name", F.lit(None).cast("int").alias("idx"),
-                     F.when(F.col("value").isNull(), "bad_json").otherwise("not_array").alias("reason")))
+    problem = F.when(J.parse_array_strict(F.col("content")).isNull(),
+                     F.when(J.parse_json_strict(F.col("content")).isNull(), "bad_json").otherwise("not_array"))
+    files = seeds.select("file_name", F.lit(None).cast("int").alias("idx"), J.present(problem).alias("reason"))
     elements = (_elements(seeds).filter(~J.is_object(F.col("element")))
                 .select("file_name", F.col("idx").cast("int").alias("idx"), F.lit("not_object").alias("reason")))
     return files.unionByName(elements)

@@ -236,6 +236,6 @@ def out_of_order_requests(log: DataFrame) -> DataFrame:
     run = global_running(distinct_requests(log, "ts"), "request_seq",
                          prior_max=["ts"])
     late = run.filter(F.col("ts") < F.col("prior_max_ts"))
-    return late.select("request_seq", "ts",
-                       F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("prior_max_ts"))
-                       .alias("lateness_us"))
+    # A difference of wall clocks, so that no clock change of the session's time zone enters it.
+    lateness = F.expr("cast(cast(cast(prior_max_ts - ts AS interval second) AS decimal(20, 6)) * 1000000 AS bigint)")
+    return late.select("request_seq", "ts", lateness.alias("lateness_us"))

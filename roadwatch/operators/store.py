@@ -7,7 +7,7 @@ every job that hands a document out sets ``_id`` to the key string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import jsondoc as J
@@ -46,18 +46,20 @@ def collect_alert_ids(stored: DataFrame, n: int = DEFAULT_LISTING_CAP) -> DataFr
 
 def validate_stored_alerts(stored: DataFrame) -> DataFrame:
     """Stored rows with a problem: bad_json, not_object, no_id or id_mismatch."""
-    v = J.parse_json_strict(F.col("doc"))
-    id_value = J.member(v, "_id")
-    reason = (F.when(v.isNull(), "bad_json").when(~J.is_object(v), "not_object")
-              .when(id_value.isNull(), "no_id")
-              .when(~F.coalesce(J.id_text(id_value) == F.col("alert_key"), F.lit(False)), "id_mismatch"))
-    return stored.select("alert_key", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+    def reason(v: Column) -> Column:
+        id_value = J.member(v, "_id")
+        return (F.when(v.isNull(), "bad_json").when(~J.is_object(v), "not_object")
+                .when(id_value.isNull(), "no_id")
+                .when(~F.coalesce(J.id_text(id_value) == F.col("alert_key"), F.lit(False)), "id_mismatch"))
+
+    found = J.computed_once(J.parse_json_strict(F.col("doc")), reason)
+    return stored.select("alert_key", J.present(found).alias("reason"))
 
 
 def strip_stored_comments(stored: DataFrame) -> DataFrame:
     """Readable documents without their top-level ``comments`` member."""
-    v = J.parse_object(F.col("doc"))
-    return (stored.select("alert_key", v.alias("_v")).filter(F.col("_v").isNotNull())
+    return (stored.select("alert_key", J.present(J.parse_object(F.col("doc"))).alias("_v"))
             .select("alert_key", J.without_members(F.col("_v"), "comments").alias("doc"),
                     J.has_member(F.col("_v"), "comments").alias("had_comments")))
 
@@ -65,7 +67,7 @@ def strip_stored_comments(stored: DataFrame) -> DataFrame:
 def export_alerts_json(stored: DataFrame) -> DataFrame:
     """Readable documents as JSON text with ``_id`` set to the key string."""
     doc = stored_document(F.col("doc"), F.col("alert_key"))
-    return (stored.select("alert_key", doc.alias("_v")).filter(F.col("_v").isNotNull())
+    return (stored.select("alert_key", J.present(doc).alias("_v"))
             .select("alert_key", F.to_json(F.col("_v")).alias("json")))
 
 

@@ -7,55 +7,51 @@ cuts each file into bounded runs of consecutive line numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import logtext as L
+from roadwatch.functions.jsondoc import computed_once, present
 from roadwatch.operators.running import grouped_running
 
 ACCESS_COLUMNS = ["log_file", "line_no", "logged_at", "outcome", "alert_key", "status", "elapsed_us"]
 
 
+def _fields(value: Column, pattern: str, groups: str) -> Column:
+    """The ``groups`` of a pattern for whole lines, all at once; the last may hold any text.  NULL if it does not match."""
+    found = F.regexp_replace(value, pattern, groups.replace(" ", "\0"))
+    return F.when(value.rlike(pattern), F.split(found, "\0", groups.count(" ") + 1))
+
+
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """One row per complete hit, miss or error line."""
     v = L.strip_one_cr(F.col("value"))
 
-    def hm(i):
-        return F.regexp_extract(v, L.ACCESS_PATTERN, i)
+    def answered(f: Column) -> Column:
+        return F.when(f[2].try_cast("timestamp_ntz").isNotNull(), F.struct(
+            L.stamp_to_ntz(f[0], f[1]).alias("logged_at"), F.lower(f[3]).alias("outcome"), f[5].alias("alert_key"),
+            F.lit(200).alias("status"), f[4].try_cast("bigint").alias("elapsed_us")))
 
-    def er(i):
-        return F.regexp_extract(v, L.ERROR_PATTERN, i)
+    def error(f: Column) -> Column:
+        return F.when(f[0].isNotNull(), F.struct(
+            L.stamp_to_ntz(f[0], f[1]).alias("logged_at"), F.lit("error").alias("outcome"), f[3].alias("alert_key"),
+            f[2].try_cast("int").alias("status"), F.lit(None).cast("bigint").alias("elapsed_us")))
 
-    is_hm = v.rlike(L.ACCESS_PATTERN)
-    is_err = ~is_hm & v.rlike(L.ERROR_PATTERN)
-    stamp = F.when(is_hm, L.stamp_to_ntz(hm(1), hm(2))).when(is_err, L.stamp_to_ntz(er(1), er(2)))
-    seconds = hm(5).cast("decimal(38,0)")
-    elapsed = (seconds * 1_000_000 + hm(6).cast("decimal(38,0)") * 1000).cast("bigint")
-    parsed = lines.select(
-        "log_file", "line_no", stamp.alias("logged_at"),
-        F.when(is_hm, F.lower(hm(3))).when(is_err, F.lit("error")).alias("outcome"),
-        F.when(is_hm, hm(4)).when(is_err, er(4)).alias("alert_key"),
-        F.when(is_hm, F.lit(200)).when(is_err, er(3).try_cast("int")).alias("status"),
-        F.when(is_hm, elapsed).alias("elapsed_us"))
-    return parsed.filter(F.col("outcome").isNotNull() & F.col("logged_at").isNotNull())
+    # Whole seconds, milliseconds and three zeros, side by side, are microseconds.
+    line = F.coalesce(computed_once(_fields(v, L.ACCESS_PATTERN, "$1 $2 $5 $3 $6$7000 $4"), answered),
+                      computed_once(_fields(v, L.ERROR_PATTERN, "$1 $2 $3 $4"), error))
+    parsed = lines.select("log_file", "line_no", present(line).alias("line")).select("log_file", "line_no", "line.*")
+    return parsed.filter(F.col("logged_at").isNotNull())
 
 
 def parse_rate_lines(lines: DataFrame) -> DataFrame:
-    """One row per complete cumulative rate line, rates in basis points."""
+    """One row per complete cumulative rate line, rates in basis points; a count beyond 64 bits is NULL."""
     v = L.strip_one_cr(F.col("value"))
-
-    def g(i):
-        return F.regexp_extract(v, L.RATE_PATTERN, i)
-
-    def bp(whole, frac):
-        return (g(whole).cast("decimal(38,0)") * 100 + g(frac).cast("decimal(38,0)")).cast("bigint")
-
-    parsed = (lines.filter(v.rlike(L.RATE_PATTERN))
-              .select("log_file", "line_no", L.stamp_to_ntz(g(1), g(2)).alias("logged_at"),
-                      g(3).cast("decimal(38,0)").cast("bigint").alias("requests"),
-                      g(4).cast("decimal(38,0)").cast("bigint").alias("hits"),
-                      g(5).cast("decimal(38,0)").cast("bigint").alias("misses"),
-                      bp(6, 7).alias("hit_rate_bp"), bp(8, 9).alias("miss_rate_bp")))
+    fields = _fields(v, L.RATE_PATTERN, "$1 $2 $3 $4 $5 $6$7 $8$9")
+    f, names = F.col("f"), ["requests", "hits", "misses", "hit_rate_bp", "miss_rate_bp"]
+    parsed = lines.select("log_file", "line_no", present(fields).alias("f")).select(
+        "log_file", "line_no", L.stamp_to_ntz(f[0], f[1]).alias("logged_at"),
+        *[f[i].try_cast("bigint").alias(name) for i, name in enumerate(names, 2)])
     return parsed.filter(F.col("logged_at").isNotNull())
 
 

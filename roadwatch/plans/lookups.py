@@ -98,16 +98,19 @@ def request_status_drift(spark, root):
                                         _cache(spark, root))
 
 
-def get_alert(spark, root, key: str | None = None):
-    """Point lookup; without ``key``, the smallest stored key is looked up.
+_SMALLEST_KEY = object()
+
+
+def get_alert(spark, root, key=_SMALLEST_KEY):
+    """Point lookup of a key; by default of the smallest stored key.  A NULL or empty key finds nothing.
 
     The key is a literal in the plan, so the equality filter reaches the
     Parquet scan and skips row groups whose key range excludes it."""
     stored = _stored(spark, root)
-    if key is None:
-        key = store.list_alert_ids(stored, 1).first()
-        key = key.alert_key if key is not None else ""
-    return store.get_alert(stored, key)
+    if key is _SMALLEST_KEY:
+        first = store.list_alert_ids(stored, 1).first()
+        key = first.alert_key if first else None
+    return store.get_alert(stored, key or "")
 
 
 def list_alert_ids(spark, root, n: int = store.DEFAULT_LISTING_CAP):

@@ -15,7 +15,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_stats_snapshot(stats: DataFrame, path: str) -> None:
     """Replace the JSON snapshot at ``path``: one object per key."""
     stats.select("alert_key", "requests", "hits", "misses", "total_time_us") \
-        .write.mode("overwrite").json(path)
+        .write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
 def read_stats_snapshot(spark: SparkSession, path: str) -> DataFrame:

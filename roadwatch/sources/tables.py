@@ -17,36 +17,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def read_feed_captures(spark: SparkSession, path: str) -> DataFrame:
-    """Captured HTTP exchanges of the map client, as landed files."""
-    return spark.read.schema(schemas.FEED_CAPTURES).parquet(path)
-
-
-def read_seed_arrays(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SEED_ARRAYS).parquet(path)
-
-
-def read_stored_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.STORED_ALERTS).parquet(path)
-
-
-def read_lookup_requests(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LOOKUP_REQUESTS).parquet(path)
-
-
-def read_served_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SERVED_LOG).parquet(path)
-
-
-def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Load-client log lines with their file and 1-based line number."""
-    return spark.read.schema(schemas.ACCESS_LINES).parquet(path)
-
-
-def read_cache_entries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.CACHE_ENTRIES).parquet(path)
-
-
 def read_seed_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON array seed files as landed on storage, one row per file, read whole:
     file_name (the file's path), loaded_at (its modification time), content."""

@@ -204,9 +204,20 @@ def test_dedup_alerts_compares_numbers_by_value(spark):
              '{"n": "100.0", "loc": {"x": 1.5}}', '{"n": "100", "loc": {"x": 1.5}}', '{"n": 101, "loc": {"x": 1.5}}',
              '{"n": -3.0, "s": "a\\"b 2.0"}', '{"n": -3, "s": "a\\"b 2.0"}',
              '{"n": 1e10, "s": "1.0E10"}', '{"n": 10000000000, "s": "1.0E10"}', '{"n": 1.5e10, "s": "1.0E10"}',
-             '{"n": 1.23456789e7}', '{"n": 12345678.9}']
+             '{"n": 1.23456789e7}', '{"n": 12345678.9}', '{"n": 1e-5}', '{"n": 0.00001}', '{"n": -0e0}', '{"n": 0}',
+             '{"n": -1.25E-4, "s": "-0.0"}', '{"n": -0.000125, "s": "-0.0"}', '{"n": -0.0}', '{"n": 0.05}', '{"n": 5e-2}']
     rows = [(f"id{i}", 1, i, t) for i, t in enumerate(texts)]
     alerts = spark.createDataFrame(rows, "alert_id string, capture_id bigint, pos int, t string") \
         .select("alert_id", "capture_id", "pos", F.parse_json("t").alias("doc"))
     got = {r.pos: r.copies for r in feeds.dedup_alerts(alerts).collect()}
-    assert got == {0: 3, 3: 1, 4: 1, 5: 1, 6: 2, 8: 2, 10: 1, 11: 1, 12: 1}
+    assert got == {0: 3, 3: 1, 4: 1, 5: 1, 6: 2, 8: 2, 10: 1, 11: 2, 13: 2, 15: 3, 17: 2, 20: 2}
+
+
+def test_very_long_texts_are_compared(spark):
+    # Made-up descriptions, far longer than any regular-expression stack.
+    long, escaped = "x" * 100_000, "\\n" * 20_000
+    texts = [f'{{"d": "{long}", "n": 1.0}}', f'{{"n": 1, "d": "{long}"}}', f'{{"d": "{escaped}", "n": 1E9}}']
+    alerts = spark.createDataFrame([(f"id{i}", 1, i, t) for i, t in enumerate(texts)],
+                                   "alert_id string, capture_id bigint, pos int, t string")
+    alerts = alerts.select("alert_id", "capture_id", "pos", F.parse_json("t").alias("doc"))
+    assert {r.pos: r.copies for r in feeds.dedup_alerts(alerts).collect()} == {0: 2, 2: 1}

@@ -3,7 +3,6 @@ different partitionings."""
 
 from collections import Counter
 
-import numpy as np
 from helpers import data_dir
 from pyspark.sql import functions as F
 
@@ -66,12 +65,18 @@ def test_plans(spark):
     assert sorted(fewer) == sorted(r for r in cycles if r.cycle <= 3)
 
 
-def test_build_plan_rounds():
-    rng = np.random.default_rng(1)
-    hot, cold = np.array(list("ABCDEFGHIJ"), dtype=object), np.array([f"c{i}" for i in range(30)], dtype=object)
-    plan = sampling.build_plan(rng, hot, cold, 60, 10)
-    counts = Counter(plan)
-    assert len(plan) == 60 and set(hot) <= set(counts)
-    assert len(sampling.build_plan(rng, hot[:0], cold[:0], 60, 10)) == 0
-    only_cold = sampling.build_plan(rng, hot[:0], cold[:2], 60, 10)
-    assert len(only_cold) == 60 and set(only_cold) <= set(cold[:2])
+def test_plan_rounds(spark):
+    def plan(hot, cold, **kw):
+        rows = [(k, "hot") for k in hot] + [(k, "cold") for k in cold]
+        classed = spark.createDataFrame(rows, "alert_key string, class string")
+        return Counter(r.alert_key for r in sampling.plan_request_batch(classed, **kw).collect())
+
+    hot, cold = "ABCDEFGHIJ", [f"c{i}" for i in range(30)]
+    one_round = plan(hot, cold, target=20)  # ten hot keys fill it on their own
+    assert sum(one_round.values()) == 20 and set(one_round) <= set(hot)
+    full = plan(hot, cold)
+    assert sum(full.values()) == 60 and set(hot) <= set(full) and len(set(full) - set(hot)) >= 5
+    assert sum(full[k] for k in hot) > 30
+    only_cold = plan("", cold[:2])
+    assert sum(only_cold.values()) == 60 and set(only_cold) == set(cold[:2])
+    assert not plan("", [])

@@ -83,3 +83,14 @@ def test_format_then_parse_round_trip(spark, folder):
         (F.col("line_no") / 2).cast("bigint").alias("request_seq"), "requests", "hits", "misses",
         "hit_rate_bp", "miss_rate_bp")
     assert sorted(rates.collect()) == sorted(served.rate_checkpoints(log).collect())
+
+
+def test_impossible_times_and_huge_numbers(spark):
+    # Made-up log lines for the test.
+    p, nines = "2026-03-02 10:00:00,123 - ", "9" * 50
+    lines = [p + "[CACHE HIT] id=a at 2026-99-99 99:99:99 | Time: 0.015s",
+             p + f"[CACHE HIT] id=b at 2026-03-02 10:00:00 | Time: {nines}.015s",
+             p + f"Total Requests: {nines} | Hits: 1 | Misses: 1 | Hit Rate: 10.00% | Miss Rate: 10.00%"]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], schemas.ACCESS_LINES)
+    assert [(r.alert_key, r.elapsed_us) for r in textlog.parse_access_lines(df).collect()] == [("b", None)]
+    assert [(r.requests, r.hits, r.hit_rate_bp) for r in textlog.parse_rate_lines(df).collect()] == [(None, 1, 1000)]

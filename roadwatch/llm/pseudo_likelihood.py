@@ -116,8 +116,8 @@ def contexts(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[reach + s:reach + s + len(classes)] for s in SIDES])
 
 
-def forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and output of all classes for each gap, the highest output being 0."""
+def forward(weights: np.ndarray, around: np.ndarray, shift: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden layer and output of all classes for each gap; with ``shift``, the highest output is 0."""
     sides, out, bias = unpack(weights)
     hidden = sides[0][around[0]]
     for table, c in zip(sides[1:], around[1:]):
@@ -125,7 +125,8 @@ def forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.nda
     np.tanh(hidden, out=hidden)
     outputs = hidden @ out
     outputs += bias
-    outputs -= outputs.max(axis=1, keepdims=True)
+    if shift:
+        outputs -= outputs.max(axis=1, keepdims=True)
     return hidden, outputs
 
 
@@ -190,8 +191,10 @@ def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES, stride:
 def log_likelihood(weights: np.ndarray, classes: np.ndarray) -> float:
     """Sum over all words of their log-probability, given the words around them."""
     total, around = 0.0, contexts(classes)
+    # The hidden layer lies between -1 and 1, so this is the largest output; small ones need no shift before exp.
+    shift = bool((np.abs(unpack(weights)[1]).sum(axis=0) + np.abs(unpack(weights)[2])).max() > 80)
     for at in range(0, len(classes), _ROWS):
-        some, outputs = classes[at:at + _ROWS], forward(weights, around[:, at:at + _ROWS])[1]
+        some, outputs = classes[at:at + _ROWS], forward(weights, around[:, at:at + _ROWS], shift)[1]
         chosen = outputs[np.arange(len(some)), some]
         total += float((chosen - np.log(np.exp(outputs, out=outputs).sum(axis=1))).sum(dtype=np.float64))
     return total
@@ -209,7 +212,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     weights = train(docs, frequent)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(frequent)
+        vocabulary = vocabulary_of(frequent)
         for batch in batches:
             held = [vocabulary.classes(text) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_words": [len(c) for c in held],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,17 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         return None
 
 
-def append_new_rows(df: DataFrame, path: str, keys: list[str], schema: str) -> None:
+def append_new_rows(df: DataFrame, path: str, keys: list[str], schema: str,
+                    among: Column | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table yet.
 
     Keys compare NULL-safely, so re-running a batch adds nothing; an empty
-    batch adds nothing.  Assumes one writer per table at a time.
+    batch adds nothing.  Assumes one writer per table at a time.  ``among`` says
+    which written rows can hold a key of ``df``, so that the others need not be read.
     """
     existing = read_if_exists(df.sparkSession, path, schema)
     if existing is not None:
+        existing = existing if among is None else existing.filter(among)
         present = existing.select(*keys).distinct()
         cond = [df[k].eqNullSafe(present[k]) for k in keys]
         df = df.join(present, cond, "left_anti")

@@ -19,13 +19,15 @@ to process what has landed and stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch import schemas
 from roadwatch.functions import jsondoc as J
-from roadwatch.functions.requests import is_valid_key, rate_bp
+from roadwatch.functions.requests import rate_bp
 from roadwatch.operators import feeds, lookups, served, textlog
 from roadwatch.operators.running import global_running
 from roadwatch.sources.store_io import append_new_rows, read_if_exists
@@ -36,6 +38,7 @@ CHECKPOINT_ROWS = ("request_seq bigint, requests bigint, hits bigint, misses big
                    "hit_rate_bp bigint, miss_rate_bp bigint")
 COUNTERS = "batch_id bigint, requests bigint, hits bigint, misses bigint, max_seq bigint"
 FIRST_READS = "alert_key string"
+DISTINCT_ALERTS = f"{schemas.ALERTS}, span bigint, content_sha256 string"
 
 
 def _read(spark: SparkSession, source: str, schema: str, max_files: int | None) -> DataFrame:
@@ -52,6 +55,14 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _near(batch: DataFrame, column: str, margin=0) -> Column:
+    """Where written copies of the batch's rows can lie: in its range of ``column``, which copies share."""
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.col(column).isNull()
+    return F.col(column).isNull() | F.col(column).between(F.lit(low - margin), F.lit(high + margin))
+
+
 # --- feed ingest ------------------------------------------------------------
 
 def start_ingest_captures(spark: SparkSession, source: str, alerts_path: str, rejects_path: str,
@@ -60,10 +71,11 @@ def start_ingest_captures(spark: SparkSession, source: str, alerts_path: str, re
     """Alerts and rejects of landed captures, each capture processed once."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        near = _near(batch, "captured_at", timedelta(hours=2))
         append_new_rows(feeds.capture_rejects(batch), rejects_path, ["capture_id", "pos"],
-                        schemas.CAPTURE_REJECTS)
+                        schemas.CAPTURE_REJECTS, near)
         append_new_rows(feeds.ingest_feed_captures(batch), alerts_path, ["capture_id", "pos"],
-                        schemas.ALERTS)
+                        schemas.ALERTS, near)
         batch.unpersist()
 
     stream = _read(spark, source, schemas.FEED_CAPTURES, max_files)
@@ -71,22 +83,25 @@ def start_ingest_captures(spark: SparkSession, source: str, alerts_path: str, re
 
 
 def start_dedup_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       delay: str = "1 hour", max_files: int | None = None,
+                       delay_s: int = 3600, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Feed alerts with repeated captures and repeated documents dropped when
-    a copy lands within ``delay`` (event time) of the first.
+    """Feed alerts, each document once per ``delay_s`` seconds of capture time.
 
-    Both steps are watermarked de-duplications, so their state only holds the
-    last ``delay`` of captures and documents.
+    Capture time is cut into spans of that length, and the first copy to land
+    in a span stays.  Captures may land in any order and any time late: only
+    copies are dropped, and a trigger re-reads only the spans near its own.
     """
-    captures = (_read(spark, source, schemas.FEED_CAPTURES, max_files)
-                .withWatermark("captured_at", delay)
-                .dropDuplicatesWithinWatermark(["capture_id"]))
-    alerts = feeds.alerts_from_elements(feeds.feed_elements(captures))
-    firsts = (alerts.withColumn("content_sha256", J.content_hash(F.col("doc")))
-              .dropDuplicatesWithinWatermark(["content_sha256"]))
-    writer = firsts.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        alerts = feeds.ingest_feed_captures(batch)
+        firsts = (alerts.groupBy(F.expr(f"unix_seconds(captured_at) div {delay_s}").alias("span"),
+                                 J.content_hash(F.col("doc")).alias("content_sha256"))
+                  .agg(F.min_by(F.struct(*alerts.columns), F.struct("capture_id", "pos")).alias("first"))
+                  .select("first.*", "span", "content_sha256"))
+        append_new_rows(firsts, out, ["span", "content_sha256"], DISTINCT_ALERTS,
+                        _near(batch, "captured_at", timedelta(hours=2, seconds=delay_s)))
+
+    stream = _read(spark, source, schemas.FEED_CAPTURES, max_files)
+    return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 # --- lookups ------------------------------------------------------------------
@@ -97,7 +112,8 @@ def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame, out
     """Each landed request resolved against the fixed stored collection."""
     def resolve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_new_rows(lookups.lookup_alerts(batch, stored), out, ["request_seq"], LOOKUP_ROWS)
+        append_new_rows(lookups.lookup_alerts(batch, stored), out, ["request_seq"], LOOKUP_ROWS,
+                        _near(batch, "request_seq"))
         batch.unpersist()
 
     stream = _read(spark, source, schemas.LOOKUP_REQUESTS, max_files)
@@ -129,7 +145,7 @@ def start_serve_requests(spark: SparkSession, source: str, cache: DataFrame, sto
             answered = answered.filter(~F.coalesce(F.col("source") == "store", F.lit(False))) \
                 .unionByName(relabelled)
         log_rows = answered.select("request_seq", "alert_key", "status", "source")
-        append_new_rows(log_rows, log_path, ["request_seq"], SERVED_ROWS)
+        append_new_rows(log_rows, log_path, ["request_seq"], SERVED_ROWS, _near(batch, "request_seq"))
         new_reads = answered.filter(F.col("source") == "store").select("alert_key")
         append_new_rows(new_reads, first_reads_path, ["alert_key"], FIRST_READS)
         resolved.unpersist()
@@ -144,15 +160,13 @@ def start_missing_ids(spark: SparkSession, source: str, stored: DataFrame, out:
                       available_now: bool = True) -> StreamingQuery:
     """A running table of requested keys the store lacks (stateful aggregate)."""
     requests = _read(spark, source, schemas.LOOKUP_REQUESTS, max_files)
-    missing = (requests.filter(is_valid_key(F.col("alert_key")))
-               .join(stored.select("alert_key"), "alert_key", "left_anti")
-               .groupBy("alert_key")
-               .agg(F.count(F.lit(1)).alias("requests"), F.min("request_seq").alias("first_seq")))
+    # Counted before the join, so that a hot key meets the store as one row.
+    requested = lookups.requested_keys(requests)
 
     def rewrite(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(out)
+        result.join(stored.select("alert_key"), "alert_key", "left_anti").write.mode("overwrite").parquet(out)
 
-    writer = missing.writeStream.outputMode("complete").foreachBatch(rewrite)
+    writer = requested.writeStream.outputMode("complete").foreachBatch(rewrite)
     return _start(writer, checkpoint, available_now)
 
 
@@ -178,7 +192,7 @@ def start_alert_stats(spark: SparkSession, source: str, snapshot_path: str, chec
     def snapshot(result: DataFrame, batch_id: int) -> None:
         result.select("alert_key", "requests", "hits", "misses",
                       F.coalesce(F.col("total_time_us"), F.lit(0)).cast("bigint").alias("total_time_us")) \
-            .write.mode("overwrite").json(snapshot_path)
+            .write.mode("overwrite").json(snapshot_path, ignoreNullFields=False)
 
     writer = stats.writeStream.outputMode("complete").foreachBatch(snapshot)
     return _start(writer, checkpoint, available_now)
@@ -239,7 +253,7 @@ def start_rate_checkpoints(spark: SparkSession, source: str, out: str, counters_
             "request_seq", "requests", "hits", "misses",
             rate_bp(F.col("hits"), F.col("requests")).alias("hit_rate_bp"),
             rate_bp(F.col("misses"), F.col("requests")).alias("miss_rate_bp"))
-        append_new_rows(lines, out, ["request_seq"], CHECKPOINT_ROWS)
+        append_new_rows(lines, out, ["request_seq"], CHECKPOINT_ROWS, _near(batch, "request_seq"))
         t = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "hit").alias("h"),
                      F.count_if(F.col("outcome") == "miss").alias("m"),
                      F.max("request_seq").alias("s")).first()

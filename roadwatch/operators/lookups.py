@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import jsondoc as J
-from roadwatch.functions.requests import is_valid_key, key_from_cache_key
+from roadwatch.functions.requests import CACHE_PREFIX, is_valid_key, key_from_cache_key
 from roadwatch.operators.skew import split_join
+from roadwatch.sources.store_io import written_once
 
 # Error texts of responses with status 400, 404 and 500.
 MISSING_ID_ERROR = "the request names no alert"
@@ -101,50 +102,49 @@ def resolve_keys(keys: DataFrame, stored: DataFrame, cache: DataFrame | None = N
                       F.when(ok, source).alias("source"), F.when(ok, doc).alias("doc"))
 
 
-def _answer(requests: DataFrame, keys: DataFrame, resolved: DataFrame, keep: list[str],
-            label_first: bool) -> DataFrame:
-    """Attach per-key answers to every request; invalid keys answer 400.
+def resolve_requested(requests: DataFrame, stored: DataFrame, cache: DataFrame | None = None) -> DataFrame:
+    """:func:`resolve_keys` for the keys of ``requests``, written once for all the joins that read it."""
+    return written_once(resolve_keys(requested_keys(requests), stored, cache), "resolved_keys")
 
-    ``keys`` is :func:`requested_keys` of ``requests``; its counts pick the
-    hot keys without another pass over the requests."""
+
+def answer(requests: DataFrame, resolved: DataFrame, keep: tuple[str, ...] = (),
+           label_first: bool = False) -> DataFrame:
+    """Attach the per-key answers of ``resolved`` to every request; invalid keys answer 400.
+
+    The result has ``keep``, ``status``, ``source`` and, if ``resolved`` has it, ``doc``.
+    With ``label_first`` a key's first store read caches it, so later ones are cache hits.
+    """
     valid = is_valid_key(F.col("alert_key"))
     cols = ["request_seq", *keep, "alert_key"]
-    answered = split_join(requests.filter(valid).select(*cols), resolved, "alert_key", "inner",
-                          count_col="requests", counts=keys)
-    source = F.col("source")
+    answered = split_join(requests.filter(valid).select(*cols), resolved, "alert_key", "inner", count_col="requests")
     if label_first:
-        # The first store read of a key puts it in the cache; later reads hit.
-        source = F.when((source == "store") & (F.col("request_seq") != F.col("first_seq")),
-                        F.lit("cache")).otherwise(source)
-    answered = answered.select(*cols, "status", source.alias("source"), "doc")
-    rejected = requests.filter(~valid).select(
-        *cols, F.lit(400).alias("status"), F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("variant").alias("doc"))
-    return answered.unionByName(rejected)
+        repeat = (F.col("source") == "store") & (F.col("request_seq") != F.col("first_seq"))
+        answered = answered.withColumn("source", F.when(repeat, F.lit("cache")).otherwise(F.col("source")))
+    rejected = requests.filter(~valid).select(*cols, F.lit(400).alias("status"))
+    return answered.drop("requests", "first_seq").unionByName(rejected, allowMissingColumns=True)
 
 
 def lookup_alerts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Every request resolved against the store alone: status and document."""
-    keys = requested_keys(requests)
-    resolved = resolve_keys(keys, stored)
-    return _answer(requests, keys, resolved, [], False).select("request_seq", "alert_key", "status", "doc")
+    return answer(requests, resolve_requested(requests, stored)).select("request_seq", "alert_key", "status", "doc")
 
 
 def tiered_lookup(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
     """Every request resolved from the snapshot first, then the store."""
-    keys = requested_keys(requests)
-    resolved = resolve_keys(keys, stored, cache)
-    return _answer(requests, keys, resolved, [], False).select(
+    return answer(requests, resolve_requested(requests, stored, cache)).select(
         "request_seq", "alert_key", "status", "source", "doc")
 
 
+def serve_resolved(requests: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Answers with repeat store reads relabelled as cache hits, plus the request's time and client."""
+    served = answer(requests, resolved, ("requested_at", "client"), label_first=True)
+    return served.select("request_seq", "requested_at", "client", "alert_key", "status", "source",
+                         *[c for c in resolved.columns if c == "doc"])
+
+
 def serve_requests(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tiered lookup with repeat store reads relabelled as cache hits, plus the
-    request's time and client."""
-    keys = requested_keys(requests)
-    resolved = resolve_keys(keys, stored, cache)
-    return _answer(requests, keys, resolved, ["requested_at", "client"], True).select(
-        "request_seq", "requested_at", "client", "alert_key", "status", "source", "doc")
+    """Tiered lookup as the service answers it: see :func:`serve_resolved`."""
+    return serve_resolved(requests, resolve_requested(requests, stored, cache))
 
 
 def label_first_touch(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
@@ -152,24 +152,22 @@ def label_first_touch(requests: DataFrame, cache: DataFrame, stored: DataFrame)
         "request_seq", "alert_key", "status", "source", "doc")
 
 
-def new_hot_entries(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keys this batch read from the store (so not in the snapshot), as new
-    snapshot entries: cache_key, doc."""
-    resolved = resolve_keys(requested_keys(requests), stored, cache)
-    return resolved.filter(F.col("source") == "store").select(
-        F.concat(F.lit("event:"), F.col("alert_key")).alias("cache_key"), "doc")
-
-
-def refresh_hot_table(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
-    """The next snapshot: every current entry unchanged plus this batch's store reads."""
+def next_snapshot(cache: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Every current entry unchanged, plus the keys that ``resolved`` read from the store."""
     current = cache.select("cache_key", cached_document(F.col("value")).alias("doc"),
                            F.lit(False).alias("is_new"))
-    added = (new_hot_entries(requests, cache, stored)
-             .join(cache.select("cache_key"), "cache_key", "left_anti")
-             .select("cache_key", "doc", F.lit(True).alias("is_new")))
+    added = (resolved.filter(F.col("source") == "store")
+             .select(F.concat(F.lit(CACHE_PREFIX), F.col("alert_key")).alias("cache_key"), "doc",
+                     F.lit(True).alias("is_new"))
+             .join(cache.select("cache_key"), "cache_key", "left_anti"))
     return current.unionByName(added)
 
 
+def refresh_hot_table(requests: DataFrame, cache: DataFrame, stored: DataFrame) -> DataFrame:
+    """The next snapshot after serving ``requests``."""
+    return next_snapshot(cache, resolve_keys(requested_keys(requests), stored, cache))
+
+
 def response_envelope(served: DataFrame) -> DataFrame:
     """The service's response body per request: {source, data} or {error}."""
     ok = F.to_variant_object(F.struct(F.col("source").alias("source"), F.col("doc").alias("data")))

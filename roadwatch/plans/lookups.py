@@ -51,23 +51,12 @@ def run_request_batch(spark: SparkSession, requests, cache, stored, log_path: st
                       snapshot_path: str):
     """Serve one batch of requests: write the request log and the next snapshot.
 
-    The answered rows are written once to the shared folder and read back, so
-    the log, the snapshot and the returned rows come from one resolution.
-    """
-    served = lookups.serve_requests(requests, cache, stored)
-    answered_path = f"{log_path}_answered"
-    sinks.write_table(served, answered_path)
-    answered = spark.read.parquet(answered_path)
-    sinks.write_table(answered.drop("doc"), log_path)
-    current = cache.select("cache_key", lookups.cached_document(F.col("value")).alias("doc"),
-                           F.lit(False).alias("is_new"))
-    # Each key has at most one first store read, so these rows are one per key.
-    first_reads = answered.filter(F.col("source") == "store")
-    added = (first_reads.select(F.concat(F.lit("event:"), F.col("alert_key")).alias("cache_key"), "doc",
-                                F.lit(True).alias("is_new"))
-             .join(cache.select("cache_key"), "cache_key", "left_anti"))
-    sinks.write_table(current.unionByName(added), snapshot_path)
-    return answered
+    Keys are resolved once.  The log holds no documents; the returned rows get
+    theirs from the resolved keys when they are read."""
+    resolved = lookups.resolve_requested(requests, stored, cache)
+    sinks.write_table(lookups.serve_resolved(requests, resolved.drop("doc")), log_path)
+    sinks.write_table(lookups.next_snapshot(cache, resolved), snapshot_path)
+    return lookups.serve_resolved(requests, resolved)
 
 
 def serve_request_batch(spark, root, out: str | None = None):

@@ -8,6 +8,7 @@ from roadwatch import schemas
 from roadwatch.operators import served
 from roadwatch.session import run_dir
 from roadwatch.sources import sinks
+from roadwatch.sources.store_io import written_once
 from roadwatch.sources.tables import read_table
 
 
@@ -99,7 +100,7 @@ def stats_snapshot_job(spark, root, out: str | None = None):
 
 def format_access_log(spark, root, out: str | None = None, every: int = 10):
     """Render the log as text lines, append them to a log folder, return the lines."""
-    lines = served.format_access_log(_log(spark, root), every)
+    lines = written_once(served.format_access_log(_log(spark, root), every), "log_lines")
     out = out or run_dir(spark, "access_log")
     sinks.append_text_log(lines, out)
     return lines

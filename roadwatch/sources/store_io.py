@@ -1,4 +1,4 @@
-"""Idempotent appends to Parquet tables keyed by a set of columns."""
+"""Written tables: idempotent keyed appends, and results kept for several readers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.session import run_dir
+
 
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
@@ -16,6 +18,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         return None
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written table.
+
+    A plan that reads it in several places then computes it once, and a lost
+    executor costs a re-read."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_new_rows(df: DataFrame, path: str, keys: list[str], schema: str,
                     among: Column | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table yet.

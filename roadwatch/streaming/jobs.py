@@ -133,7 +133,8 @@ def start_serve_requests(spark: SparkSession, source: str, cache: DataFrame, sto
     """
     def serve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        resolved = lookups.serve_requests(batch, cache, stored).drop("doc").persist()
+        keys = lookups.resolve_keys(lookups.requested_keys(batch), stored, cache).drop("doc")
+        resolved = lookups.serve_resolved(batch, keys).persist()
         answered = resolved
         seen = read_if_exists(spark, first_reads_path, FIRST_READS)
         if seen is not None:

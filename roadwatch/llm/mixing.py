@@ -18,11 +18,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import text_or_empty
+from roadwatch.llm.tables import saved, text_or_empty
 
 #: Leaves of the tree, at most; their totals are planned on the driver.
 MAX_LEAVES = 100_000
-_SLICES = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +68,23 @@ def leaf_budgets(available: Mapping[tuple, float], weights: Mapping[tuple, float
     return budgets
 
 
+def _crossing(sizes: DataFrame, part: Column) -> DataFrame:
+    """Per leaf, the first ``part`` whose tokens, with all before it, exceed ``rest``; ``before`` are those before it."""
+    parts = sizes.groupBy("path", part.alias("part")).agg(
+        F.sum("n").alias("n"), F.first("rest").alias("rest"), F.first("before").alias("before"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("path").orderBy("part"))
+    return (parts.withColumn("upto", upto).filter("upto > rest")
+            .groupBy("path").agg(F.min("part").alias("part"), F.min(F.col("upto") - F.col("n")).alias("before")))
+
+
+def _last_slices(sizes: DataFrame) -> DataFrame:
+    """The slice in which each leaf's budget ends: first the right 256 slices are found, then the one among them."""
+    group = F.expr("slice div 256")
+    coarse = _crossing(sizes.withColumn("before", F.lit(0).cast("long")), group)
+    inner = sizes.join(F.broadcast(coarse), "path").filter(group == F.col("part")).drop("part")
+    return _crossing(inner, F.col("slice")).withColumnRenamed("part", "last_slice")
+
+
 def mix(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, float], share: float = 0.5,
         max_epochs: int = 1, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """Select documents so that the tokens of each branch follow ``weights``.
@@ -102,11 +118,10 @@ def mix(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, floa
     # The last epoch in part: find the slice of the random order in which the budget ends; only its rows are sorted.
     order = F.xxhash64(F.col("doc.doc_id"), F.lit(seed), F.col("epochs"))
     partly = placed.filter("rest > 0").withColumn("draw", order).withColumn(
-        "slice", F.shiftrightunsigned("draw", 52).cast("int"))
-    upto = Window.partitionBy("path").orderBy("slice")
-    ends = (partly.groupBy("path", "slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("limit"))
-            .withColumn("upto", F.sum("n").over(upto)).filter("upto > limit")
-            .groupBy("path").agg(F.min("slice").alias("last_slice"), F.min(F.col("upto") - F.col("n")).alias("before")))
+        "slice", F.shiftrightunsigned("draw", 48).cast("int"))
+    sizes = saved(partly.groupBy("path", "slice").agg(F.sum("n_tokens").alias("n"), F.first("rest").alias("rest")),
+                  "slice_sizes")
+    ends = saved(_last_slices(sizes), "last_slices")
     cut = partly.join(F.broadcast(ends), "path", "left")
     inside = cut.filter("last_slice IS NULL OR slice < last_slice")
     running = Window.partitionBy("path").orderBy("draw", F.col("doc.doc_id")).rowsBetween(Window.unboundedPreceding, 0)

@@ -8,7 +8,7 @@ collapsed within each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import logtext
@@ -169,6 +169,46 @@ def hourly_hit_rates(log: DataFrame) -> DataFrame:
     return hourly.withColumn("hit_rate_bp", rate_bp(F.col("hits"), F.col("requests")))
 
 
+def _clock_us(ts: Column) -> Column:
+    """Microseconds of a wall clock since 1970, whatever the session time zone."""
+    since = ts - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def service_load_by_minute(log: DataFrame) -> DataFrame:
+    """Requests started, busy time and peak concurrency of every minute with a request in flight.
+
+    A request is in flight from ``ts`` for ``elapsed_us``; those without a
+    positive one are left out.  Starts and ends become changes of one running
+    count, so a request costs two rows however many minutes it spans, and a
+    minute's figures follow from its changes and the count it began with.
+    """
+    start = _clock_us(F.col("ts"))
+    timed = distinct_requests(log, "ts", "elapsed_us").filter("ts IS NOT NULL AND elapsed_us > 0")
+    changes = F.array(F.struct(start.alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+                      F.struct((start + F.col("elapsed_us")).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")))
+    moments = (timed.select(F.explode(changes).alias("c")).groupBy("c.at")
+               .agg(F.sum("c.change").alias("change"), F.sum("c.started").alias("started"))
+               .withColumn("minute", F.expr("floor(at / 60000000D)")))
+    run = global_running(moments, "at", sums=["change"], prior_max=["minute"])
+    left_us = (F.col("minute") + 1) * 60_000_000 - F.col("at")
+    minutes = run.groupBy("minute").agg(
+        F.sum("started").alias("started"), F.sum(F.col("change") * left_us).alias("busy_us"),
+        F.max("run_change").alias("peak"), F.min("at").alias("first_at"),
+        F.min_by(F.struct((F.col("run_change") - F.col("change")).alias("carried"), "prior_max_minute"), "at").alias("before"))
+    carried, minute = F.col("before.carried"), F.col("minute")
+    idle_start = F.col("first_at") > minute * 60_000_000  # nothing changed at the minute's very beginning
+    own = minutes.select("minute", "started", (F.col("busy_us") + carried * 60_000_000).alias("busy_us"),
+                         F.when(idle_start, F.greatest("peak", carried)).otherwise(F.col("peak")).alias("peak"))
+    # Minutes without any change, between two with one, are as busy as their neighbours' border.
+    between = (minutes.filter((carried > 0) & (F.col("before.prior_max_minute") < minute - 1))
+               .select(F.explode(F.sequence(F.col("before.prior_max_minute") + 1, minute - 1)).alias("minute"),
+                       F.lit(0).alias("started"), (carried * 60_000_000).alias("busy_us"), carried.alias("peak")))
+    begins = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=minute.cast("int"))
+    return own.unionByName(between).filter("peak > 0").select(
+        begins.alias("minute"), *[F.col(c).cast("bigint").alias(c) for c in ("started", "busy_us", "peak")])
+
+
 def error_breakdown(log: DataFrame) -> DataFrame:
     """Requests and distinct keys per response status (NULL = no response)."""
     return distinct_requests(log, "status", "alert_key").groupBy("status").agg(

@@ -57,6 +57,27 @@ def validate_stored_alerts(stored: DataFrame) -> DataFrame:
     return stored.select("alert_key", J.present(found).alias("reason"))
 
 
+_MS_OF_YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def typed_alerts(stored: DataFrame) -> DataFrame:
+    """Readable documents as columns.  A member of an unexpected kind is NULL; it never costs the row."""
+    doc = F.col("_v")
+    reported_ms = J.whole_member(doc, "reported_ms")
+    place = J.member(doc, "loc")
+    return stored.select("alert_key", "inserted_at", J.present(J.parse_object(F.col("doc"))).alias("_v")).select(
+        "alert_key", "inserted_at",
+        *[J.string_member(doc, c).alias(c) for c in ("uuid", "type", "subtype", "street", "city", "country", "description")],
+        J.number_member(place, "x").alias("lon"), J.number_member(place, "y").alias("lat"),
+        F.when(reported_ms.between(*_MS_OF_YEARS_1_TO_9999), F.timestamp_millis(reported_ms)).alias("reported_at"),
+        *[J.whole_member(doc, c).alias(c) for c in ("reliability", "confidence", "thumbs_up")])
+
+
+def unreadable_alerts(stored: DataFrame) -> DataFrame:
+    """Stored rows whose document is not exactly one JSON object, unchanged."""
+    return stored.filter(J.parse_object(F.col("doc")).isNull())
+
+
 def strip_stored_comments(stored: DataFrame) -> DataFrame:
     """Readable documents without their top-level ``comments`` member."""
     return (stored.select("alert_key", J.present(J.parse_object(F.col("doc"))).alias("_v"))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import lookups, store
+from roadwatch.operators.feeds import utc_date
 from roadwatch.session import run_dir
 from roadwatch.sources import sinks
 from roadwatch.sources.tables import read_table
@@ -114,6 +115,18 @@ def validate_stored_alerts(spark, root):
     return store.validate_stored_alerts(_stored(spark, root))
 
 
+def build_alert_table(spark, root, out: str | None = None):
+    """Write the stored alerts as a typed table, a folder per reported day, and unreadable rows to a quarantine table."""
+    out = out or run_dir(spark, "alert_table")
+    sinks.write_table(store.unreadable_alerts(_stored(spark, root)), f"{out}/quarantine")
+    typed = store.typed_alerts(_stored(spark, root))
+    by_day = typed.withColumn("reported_day", utc_date(F.col("reported_at")))
+    # Ranges keep a day's rows together but split a day too large for one task.
+    (by_day.repartitionByRange("reported_day", "alert_key")
+     .write.mode("overwrite").partitionBy("reported_day").parquet(f"{out}/alerts"))
+    return spark.read.schema(by_day.schema).parquet(f"{out}/alerts").select(*typed.columns)
+
+
 def strip_stored_comments(spark, root):
     return store.strip_stored_comments(_stored(spark, root))
 

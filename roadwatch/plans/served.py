@@ -52,6 +52,10 @@ def hourly_hit_rates(spark, root):
     return served.hourly_hit_rates(_log(spark, root))
 
 
+def service_load_by_minute(spark, root):
+    return served.service_load_by_minute(_log(spark, root))
+
+
 def error_breakdown(spark, root):
     return served.error_breakdown(_log(spark, root))
 

@@ -14,6 +14,8 @@ island receives the best solution of its neighbour.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,17 +33,27 @@ BLOCK_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
-_CACHE_WORDS = 100_000
+_CACHE_WORDS = 600_000
 _WORDS_AT_ONCE = 200
 _TEXT_AT_ONCE = 1 << 20
 
+_LETTERS = r"A-Za-zªµºÀ-ÖØ-öø-ÿ"
+#: Words that mean the same before and after Unicode normalisation.
+_PLAIN = re.compile(f"[!-~{_LETTERS}]+")
+#: English endings, letters, single digits and signs: the tokenizer's own pieces of a word.
+_RUNS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
+#: Byte-level models name a byte by its Latin-1 character if that is printable, else by the next free one from 256 on.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that lower-case and never merge across white space.
 
     Equal words then have equal ids wherever they stand, so each is encoded once
-    and remembered.  Words new to a batch are encoded together, kept apart by a
-    special token.
+    and remembered.  Words of Western European letters and ASCII signs are cut
+    into runs of letters, digits and runs of signs, as the tokenizer does, and
+    equal runs are encoded once too.  Other new words are encoded together, kept
+    apart by a special token.
     """
 
     def __init__(self, path: str, separator: str = "<|endoftext|>"):
@@ -53,27 +65,29 @@ class WordTokenizer:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _run(self, run: str) -> bytes:
+        """Ids of a run, which the tokenizer's model sees as one character per byte."""
+        data = run.encode()
+        ids = self.known.get(data)
+        if ids is None:
+            tokens = self.model.tokenize(data.decode("latin-1").translate(_BYTE_LETTERS))
+            ids = self.known[data] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
+
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words.  A full stop or comma at the end never merges with the letter before it."""
-        ends = {w: len(w.rstrip(b".,")) for w in words}
-        ends = {w: n for w, n in ends.items() if 0 < n < len(w) and w[n - 1:n].isalpha()}
-        whole = (words - ends.keys()) | {w[:n] for w, n in ends.items()} | {w[n:] for w, n in ends.items()}
-        mixed = []
-        for word in whole:
-            if word in self.known:
-                continue
-            if word.isalpha():  # ASCII letters alone need no normalising
-                self.known[word] = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+        others = []
+        for word in words:
+            text = word.decode()
+            if _PLAIN.fullmatch(text):
+                self.known[word] = b"".join(map(self._run, _RUNS.findall(text.lower())))
             else:
-                mixed.append(word)
-        for at in range(0, len(mixed), _WORDS_AT_ONCE):
-            some = mixed[at:at + _WORDS_AT_ONCE]
+                others.append(word)
+        for at in range(0, len(others), _WORDS_AT_ONCE):
+            some = others[at:at + _WORDS_AT_ONCE]
             ids = self._encode(self.separator.join([w.decode() for w in some]))
             borders = np.flatnonzero(ids == self.separator_id).tolist()
             for word, start, end in zip(some, [-1, *borders], [*borders, len(ids)]):
                 self.known[word] = ids[start + 1:end].tobytes()
-        for word, n in ends.items():
-            self.known[word] = self.known[word[:n]] + self.known[word[n:]]
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
@@ -83,12 +97,15 @@ class WordTokenizer:
         parts = []
         for start, end in _cuts(data):
             words = data[start:end].lower().split()
-            if new := {w for w in words if w not in self.known}:
+            found = list(map(self.known.get, words))
+            if None in found:
+                new = {w for w, ids in zip(words, found) if ids is None}
                 if len(self.known) + 2 * len(new) > _CACHE_WORDS:
                     self.known.clear()
                     new = set(words)
                 self._learn(new)
-            parts.append(b"".join(map(self.known.__getitem__, words)))
+                found = map(self.known.__getitem__, words)
+            parts.append(b"".join(found))
         return b"".join(parts)
 
 

@@ -120,6 +120,16 @@ def test_repeated_passages(spark):
     assert changed[21].text == "" and changed[21].n_removed == 120 and 0 not in changed
 
 
+def test_words_are_tokenized_as_the_tokenizer_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    fast, direct = packing.WordTokenizer(path), packing.Tokenizer.from_file(path)
+    rng, signs = np.random.default_rng(3), list("abstrevmldSTÉéßÿµº×÷'''.,!<|>09²½Σςİ漢́\u0085  \n")
+    salad = ["".join(rng.choice(signs, rng.integers(0, 60))) for _ in range(3000)]  # made up, to mix all kinds of signs
+    for text in [*salad, "", "it's DON'T we'LL x'rex ''s", "a <|endoftext|> B <|ENDOFTEXT|>"]:
+        want = direct.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(fast.ids(text), "<u4").tolist() == want, text
+
+
 def test_packing_is_a_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = {i: made_up(i, 30 * i) for i in range(40)} | {

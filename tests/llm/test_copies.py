@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -202,3 +203,47 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/own.py": ("MIT", "a/own.py"), "d/e.py": ("MIT", ""), "ab/f.py": ("MIT", "")}
     assert licences.find_licences(files).count() == len(rows)
     assert licences.find_licences(files.limit(0)).count() == 0
+
+
+def gnu_header(kind, version):
+    """The header that the GNU licences recommend, wrapped as usual."""
+    return (f"# This program is free software; you can redistribute it and/or modify\n"
+            f"# it under the terms of the GNU {kind}General Public License as published by\n"
+            f"# the Free Software Foundation; either version {version} of the License, or\n"
+            f"# (at your option) any later version.\n#\n"
+            f"# This program is distributed in the hope that it will be useful,\n"
+            f"# but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+            f"# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.\nimport os\n")
+
+
+def test_licences_of_real_headers_and_licence_files(spark):
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
+    assert set(texts) >= set(licences.TEMPLATES) - {"AGPL-3.0"}
+    holder = "Copyright (c) 2019 Some Holder and contributors\n\n"
+    rows = [(f"full/{name}/LICENSE", holder + text, name) for name, text in texts.items()]
+    rows += [(f"full/{name}/sub/code.py", "x = 1", name) for name in texts]
+    rows += [(f"spdx/{name}.c", f"/* SPDX-License-Identifier: {name} */\nint x;", name) for name in texts]
+    mit = texts["MIT"][texts["MIT"].index("Permission"):]
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance "
+              "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n")
+    rows += [
+        ("untitled/LICENSE", holder + mit, "MIT"),
+        ("head/mit.js", f"/*\n{holder}{mit}*/\nlet x = 1;\n", "MIT"),
+        ("head/bsd.py", "".join(f"# {line}\n" for line in texts["BSD-3-Clause"].split("\n")) + "import os\n", "BSD-3-Clause"),
+        ("head/bsd.go", "// Copyright 2009 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+                        "// license that can be found in the LICENSE file.\n\npackage x\n", "BSD-3-Clause"),
+        ("head/apache.java", f"/*\n * {holder}{apache}*/\nclass X {{}}\n", "Apache-2.0"),
+        ("head/gpl2.py", gnu_header("", "2"), "GPL-2.0"), ("head/gpl3.py", gnu_header("", "3"), "GPL-3.0"),
+        ("head/lgpl2.py", gnu_header("Lesser ", "2.1"), "LGPL-2.1"), ("head/lgpl3.py", gnu_header("Lesser ", "3"), "LGPL-3.0"),
+        ("head/agpl3.py", gnu_header("Affero ", "3"), "AGPL-3.0"),
+        ("head/mpl.js", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+                        "was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n", "MPL-2.0"),
+        ("head/later.c", "// SPDX-License-Identifier: GPL-2.0-or-later\n", "GPL-2.0"),
+        ("head/either.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
+        *[(f"head/{name}.md", f"This work is licensed under a Creative Commons\nAttribution{kind} 4.0 International License.\n", name)
+          for name, kind in [("CC-BY-4.0", ""), ("CC-BY-SA-4.0", "-ShareAlike"), ("CC-BY-NC-4.0", "-NonCommercial")]],
+        ("none/LICENSE", "To be decided.", None), ("none/story.txt", "With her permission, they left the house.\n" * 40, None),
+    ]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    got = {r.path: r.licence for r in licences.find_licences(files).collect()}
+    assert {p: (got[p], name) for p, _, name in rows if got[p] != name} == {}

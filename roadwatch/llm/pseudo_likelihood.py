@@ -6,6 +6,8 @@ words, each predicted from both sides.
 
 Words are mapped to 256 classes: the most frequent words of the whole corpus
 have one each, and the others share classes by length and kind of characters.
+The probability of a word in a shared class is that of the class times the
+word's share of the class, from a table of all words of the corpus.
 The network is trained by model averaging: every task passes over its
 documents, starting from the same weights, and the results are averaged by the
 number of words they saw.
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import in_small_batches, saved, text_or_empty
-from roadwatch.llm.word_runs import words_of
+from roadwatch.llm.word_runs import word_hashes, words_of
 
 CLASSES = 256
 _LENGTHS, _KINDS = 8, 6
@@ -80,8 +82,8 @@ def vocabulary_of(frequent: list[bytes]) -> Vocabulary:
     return _VOCABULARIES[tuple(frequent)]
 
 
-def count_words(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
-    """The ``limit`` most frequent words of all documents, ties in byte order."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of all documents and its count ``n``."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
@@ -94,8 +96,32 @@ def count_words(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
         yield pd.DataFrame({"word": list(seen), "n": pd.Series(list(seen.values()), dtype="int64")})
 
     found = in_small_batches(docs).select(text_or_empty().alias("text")).mapInPandas(counts, "word binary, n long")
-    top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [bytes(r["word"]) for r in top.collect()]
+    return saved(found.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+
+
+def most_frequent(counts: DataFrame, limit: int = FREQUENT) -> list[bytes]:
+    """The ``limit`` most frequent words, ties in byte order."""
+    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+
+
+def shares_in_class(counts: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """``hash`` and ``log_share`` of every word in a shared class: the log of its part of the class.
+
+    Counts are raised by one, and each class has room for one unseen word.
+    """
+
+    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = set(frequent)
+        for batch in batches:
+            batch = batch[[bytes(w) not in own for w in batch["word"]]]
+            words = [bytes(w) for w in batch["word"]]
+            yield pd.DataFrame({"hash": word_hashes(words).view(np.int64), "class": [shared_class(w) for w in words],
+                                "n": batch["n"].to_numpy()})
+
+    words = saved(counts.mapInPandas(classes, "hash long, class int, n long"), "word_classes")
+    totals = words.groupBy("class").agg((F.sum("n") + F.count("n") + 1).alias("total"))
+    # There are at most as many totals as shared classes.
+    return words.join(F.broadcast(totals), "class").select("hash", F.log((F.col("n") + 1) / F.col("total")).alias("log_share"))
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -206,19 +232,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (the sum) and
     ``per_word`` (the mean: higher is more like the rest of the corpus).  A NULL
     or empty text has no words, likelihood 0 and a NULL mean.  Repeated rows get
-    equal scores.
+    equal scores, but for rounding.
     """
-    frequent = count_words(docs)
+    counts = count_words(docs)
+    frequent = most_frequent(counts)
     weights = train(docs, frequent)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = vocabulary_of(frequent)
         for batch in batches:
             held = [vocabulary.classes(text) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n_words": [len(c) for c in held],
-                                "log_likelihood": [log_likelihood(weights, c) for c in held]})
-
-    texts = docs.select(F.col("doc_id").cast("string").alias("id"), text_or_empty().alias("text"))
-    scored = texts.mapInPandas(score, "id string, n_words long, log_likelihood double")
-    return scored.select(F.col("id").cast("long").alias("doc_id"), "n_words", "log_likelihood",
-                         F.expr("log_likelihood / nullif(n_words, 0)").alias("per_word"))
+            shared = [word_hashes([w for w, c in zip(words_of(text), classes.tolist()) if c >= FREQUENT]).view(np.int64)
+                      for text, classes in zip(batch["text"], held)]
+            yield pd.DataFrame({"row": batch["row"], "id": batch["id"], "n_words": [len(c) for c in held],
+                                "of_classes": [log_likelihood(weights, c) for c in held], "shared": shared})
+
+    texts = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("id"),
+                                          text_or_empty().alias("text"))
+    scored = saved(texts.mapInPandas(score, "row long, id string, n_words long, of_classes double, shared array<long>"), "class_scores")
+    within = (scored.select("row", F.explode("shared").alias("hash")).join(shares_in_class(counts, frequent), "hash")
+              .groupBy("row").agg(F.sum("log_share").alias("within")))
+    total = F.col("of_classes") + F.coalesce("within", F.lit(0.0))
+    return (scored.drop("shared").join(within, "row", "left")
+            .select(F.col("id").cast("long").alias("doc_id"), "n_words", total.alias("log_likelihood"))
+            .withColumn("per_word", F.expr("log_likelihood / nullif(n_words, 0)")))

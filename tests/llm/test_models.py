@@ -64,6 +64,18 @@ def test_likelihood_prefers_text_like_the_corpus(spark):
     assert pseudo_likelihood.score_documents(docs.limit(0)).count() == 0
 
 
+def test_likelihood_tells_rare_words_apart(spark):
+    # Invented words: both texts have the same classes in the same order, but the words of the second occur only there.
+    rng = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    words = ["".join(rng.choice(letters, 6)) for _ in range(600)]
+    often, rare = words[:pseudo_likelihood.FREQUENT], words[pseudo_likelihood.FREQUENT:]
+    rows = [(i, " ".join(rng.permutation(3 * often + rare))) for i in range(12)]
+    rows += [(100, " ".join(rare)), (101, " ".join("".join(rng.choice(letters, 6)) for _ in rare))]
+    got = {r.doc_id: r for r in pseudo_likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100].per_word > got[101].per_word + 1
+
+
 def test_likelihood_sums_log_probabilities():
     weights, classes = pseudo_likelihood.first_weights(3), np.array([3, 7, 7, 250])
     sides, out, bias = pseudo_likelihood.unpack(weights)

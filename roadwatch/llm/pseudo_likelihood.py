@@ -32,9 +32,8 @@ FREQUENT = CLASSES - _LENGTHS * _KINDS
 GAP = CLASSES  # stands beyond the ends of a text
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
+#: Each pass predicts every second word, the two together all.
 PASSES = 2
-#: Training predicts every 16th word, with another start in each pass; scoring predicts all.
-STRIDE = 16
 _ROWS = 1024
 _COUNTER_WORDS = 200_000
 _CACHE_WORDS = 200_000
@@ -173,8 +172,13 @@ def learn(weights: np.ndarray, around: np.ndarray, words: np.ndarray, rate: floa
         table[c[order][starts]] -= np.add.reduceat(back[order], starts)
 
 
-def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES, stride: int = STRIDE) -> np.ndarray:
-    """Weights learnt from all documents."""
+def targets(number: int, passes: int = PASSES) -> slice:
+    """Positions of the words that pass ``number`` predicts; every word is a target in one of the passes."""
+    return slice(number, None, passes)
+
+
+def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES) -> np.ndarray:
+    """Weights learnt from all words of all documents."""
     weights = first_weights()
     texts = docs.select(text_or_empty().alias("text"))
     for number in range(passes):
@@ -186,7 +190,7 @@ def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES, stride:
             for batch in batches:
                 for text in batch["text"]:
                     classes = vocabulary.classes(text)
-                    at = slice((number * stride // passes + len(text)) % stride, None, stride)
+                    at = targets(number, passes)
                     around.append(contexts(classes)[:, at])
                     words.append(classes[at])
                     held += len(words[-1])

@@ -76,6 +76,12 @@ def test_likelihood_tells_rare_words_apart(spark):
     assert got[100].per_word > got[101].per_word + 1
 
 
+def test_training_predicts_every_word():
+    for n in (1, 2, 7, 40):
+        seen = [i for number in range(pseudo_likelihood.PASSES) for i in range(n)[pseudo_likelihood.targets(number)]]
+        assert sorted(seen) == list(range(n))
+
+
 def test_likelihood_sums_log_probabilities():
     weights, classes = pseudo_likelihood.first_weights(3), np.array([3, 7, 7, 250])
     sides, out, bias = pseudo_likelihood.unpack(weights)

@@ -38,7 +38,7 @@ CHECKPOINT_ROWS = ("request_seq bigint, requests bigint, hits bigint, misses big
                    "hit_rate_bp bigint, miss_rate_bp bigint")
 COUNTERS = "batch_id bigint, requests bigint, hits bigint, misses bigint, max_seq bigint"
 FIRST_READS = "alert_key string"
-DISTINCT_ALERTS = f"{schemas.ALERTS}, span bigint, content_sha256 string"
+DISTINCT_ALERTS = f"{schemas.ALERTS}, content_sha256 string"
 
 
 def _read(spark: SparkSession, source: str, schema: str, max_files: int | None) -> DataFrame:
@@ -82,23 +82,43 @@ def start_ingest_captures(spark: SparkSession, source: str, alerts_path: str, re
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
+def _spaced(copies: Column, delay_us: int) -> Column:
+    """Those of one document's ``copies`` to keep, in order of ``at``: each lies more than the delay after the kept one before."""
+    def step(kept: Column, copy: Column) -> Column:
+        near = F.coalesce(copy["at"] - F.element_at(kept, -1)["at"] <= delay_us, F.lit(True))
+        return F.when((F.size(kept) > 0) & near, kept).otherwise(F.concat(kept, F.array(copy)))
+    return F.aggregate(F.array_sort(copies), F.filter(copies, lambda _: F.lit(False)), step)
+
+
 def start_dedup_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
                        delay_s: int = 3600, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Feed alerts, each document once per ``delay_s`` seconds of capture time.
+    """Feed alerts without the copies captured within ``delay_s`` seconds of one that is kept.
 
-    Capture time is cut into spans of that length, and the first copy to land
-    in a span stays.  Captures may land in any order and any time late: only
-    copies are dropped, and a trigger re-reads only the spans near its own.
+    Captures may land in any order and any time late: only copies are dropped,
+    and a trigger re-reads only the kept alerts near its own in capture time.
+    Copies without a capture time count as captured together.
     """
+    delay_us, keys = delay_s * 1_000_000, ["capture_id", "pos"]
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        alerts = feeds.ingest_feed_captures(batch)
-        firsts = (alerts.groupBy(F.expr(f"unix_seconds(captured_at) div {delay_s}").alias("span"),
-                                 J.content_hash(F.col("doc")).alias("content_sha256"))
-                  .agg(F.min_by(F.struct(*alerts.columns), F.struct("capture_id", "pos")).alias("first"))
-                  .select("first.*", "span", "content_sha256"))
-        append_new_rows(firsts, out, ["span", "content_sha256"], DISTINCT_ALERTS,
-                        _near(batch, "captured_at", timedelta(hours=2, seconds=delay_s)))
+        alerts = feeds.ingest_feed_captures(batch).withColumn("content_sha256", J.content_hash(F.col("doc"))).persist()
+        at = F.unix_micros("captured_at").alias("at")
+        # One copy stands for all of the same moment.
+        copies = (alerts.groupBy("content_sha256", at).agg(F.min(F.struct(*keys)).alias("first"))
+                  .select("content_sha256", "at", "first.*"))
+        written = read_if_exists(spark, out, DISTINCT_ALERTS)
+        if written is not None:
+            near = _near(batch, "captured_at", timedelta(hours=2, seconds=delay_s))
+            kept = written.filter(near).select(F.col("content_sha256").alias("kept_sha256"),
+                                               F.unix_micros("captured_at").alias("kept_at"))
+            close = F.col("at").eqNullSafe(F.col("kept_at")) | (F.abs(F.col("at") - F.col("kept_at")) <= delay_us)
+            copies = copies.join(kept, F.col("content_sha256").eqNullSafe(F.col("kept_sha256")) & close, "left_anti")
+        firsts = (copies.groupBy("content_sha256", F.col("at").isNull())
+                  .agg(F.collect_list(F.struct("at", *keys)).alias("copies"))
+                  .select(F.explode(_spaced(F.col("copies"), delay_us)).alias("first")).select("first.capture_id", "first.pos"))
+        alerts.join(firsts, keys, "left_semi").dropDuplicates(keys).write.mode("append").parquet(out)
+        alerts.unpersist()
 
     stream = _read(spark, source, schemas.FEED_CAPTURES, max_files)
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)

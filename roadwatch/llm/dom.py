@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -120,9 +121,16 @@ def blocks_of(root: Node) -> list[Node]:
     return found
 
 
+def _family(up: Node | None) -> tuple[dict[int, int], int, Counter]:
+    """Of the visible elements directly in ``up``: their places by identity, the longest text, and the number of each tag."""
+    children = [p for p in up.parts if isinstance(p, Node) and p.tag not in HIDDEN] if up else []
+    return ({id(c): i for i, c in enumerate(children)}, max((c.text for c in children), default=0),
+            Counter(c.tag for c in children))
+
+
 def measures(blocks: list[Node]) -> list[list[float]]:
     """One row per block: size and density of its subtree, names, depth, and how it compares with its siblings."""
-    rows, seen = [], {}
+    rows, seen, families = [], {}, {}
     page = max(blocks[0].text, 1)
     for node in blocks:
         up = node.parent
@@ -130,15 +138,15 @@ def measures(blocks: list[Node]) -> list[list[float]]:
         bad, good = len(node.names & FURNITURE), len(node.names & MAIN_TEXT)
         kind = _KIND.get(node.tag, -1)
         seen[id(node)] = (depth + 1, bad_above + bad, good_above + good, kinds_above | (1 << kind if kind >= 0 else 0))
-        siblings = [p for p in up.parts if isinstance(p, Node) and p.tag not in HIDDEN] if up and len(up.parts) < 64 else []
-        place = siblings.index(node) if node in siblings else 0
+        if id(up) not in families:
+            families[id(up)] = _family(up)
+        places, longest, tags = families[id(up)]
         size = max(node.text, 1)
         rows.append([
             min(node.text, 5000), node.text / (node.below + 1), node.linked / size, node.marks / size, node.below,
             node.text / page, node.text / max(up.text if up else page, 1), depth, bad, good, bad_above, good_above,
-            kind, *[kinds_above >> i & 1 for i in range(5)], kinds_above >> 5 & 1, len(siblings),
-            place / max(len(siblings) - 1, 1), max((s.text for s in siblings), default=0) / size,
-            sum(s.tag == node.tag for s in siblings) / max(len(siblings), 1)])
+            kind, *[kinds_above >> i & 1 for i in range(5)], kinds_above >> 5 & 1, len(places),
+            places.get(id(node), 0) / max(len(places) - 1, 1), longest / size, tags[node.tag] / max(len(places), 1)])
     return rows
 
 

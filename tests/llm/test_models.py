@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.llm import main_text, order_minhash, pseudo_likelihood, quality
+from roadwatch.llm import dom, main_text, order_minhash, pseudo_likelihood, quality
 from roadwatch.llm.page_layouts import sample_page
 
 
@@ -53,6 +53,12 @@ def test_quality_on_held_out_rows(spark):
     assert quality.drop_low_quality(odd, untaught).count() == 4
 
 
+def test_paragraphs_of_long_articles_have_siblings():
+    page = dom.parse("<article>" + "\n".join(f"<p>Paragraph {i}.</p>" for i in range(400)) + "</article>")
+    rows = dom.measures(dom.blocks_of(page))[2:]
+    assert [r[-4:-2] + r[-1:] for r in rows] == [[400, i / 399, 1] for i in range(400)]
+
+
 def test_likelihood_prefers_text_like_the_corpus(spark):
     rng = np.random.default_rng(2)
     rows = [(i, invented_text(rng, 200)) for i in range(60)] + [(100, "?? 17 ZZZ !! " * 40), (101, None), (None, "")]

@@ -1,13 +1,10 @@
-"""Removal of long passages that repeat across documents, by a suffix tree in tables.
-
-The tree holds the suffixes of all texts, as words, and is built from the root
-down; a node is the hash of a prefix, so that the suffixes below it can lie in
-any task.  Its first level has prefixes of ten words.  A suffix is sampled
-there if its prefix has the smallest hash in some window of 50 words, so every
-window has a sampled prefix, the same one wherever the window occurs.  A
-prefix is lengthened to 50 words only if documents share it; all others end as
-leaves.  A node at depth 50 with suffixes from several documents is a repeat,
-and its smallest document keeps the passage.
+"""Removal of long passages that repeat across documents, by hashes of word runs in tables.
+
+Prefixes of ten words are sampled first: one is chosen if it has the smallest
+hash in some window of 50 words, so every window has a chosen prefix, the same
+one wherever the window occurs.  Only windows around a prefix that documents
+share are hashed whole.  A window with the same hash in several documents is a
+repeat, and its smallest document keeps the passage.
 """
 
 from __future__ import annotations

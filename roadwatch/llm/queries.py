@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import (exact_dedup, main_text, mixing, order_minhash, packing, passages, pseudo_likelihood, quality,
-                           simhash)
+from roadwatch.llm import (exact_dedup, filter_audit, main_text, mixing, order_minhash, packing, passages,
+                           pseudo_likelihood, quality, simhash, toxicity)
 from roadwatch.llm.tables import read_table
 
 #: Corpus tree: curated sites against the open crawl, then language, then source.
@@ -71,3 +71,16 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well each document's words follow from the words around them."""
     return pseudo_likelihood.score_documents(read_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; the last third is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = toxicity.train(docs, read_table(spark, root, "labels").filter(~held_out))
+    return toxicity.score_documents(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, per language, and each filter's fair share."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

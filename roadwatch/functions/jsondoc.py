@@ -34,8 +34,9 @@ def present(value: Column) -> Column:
 def parse_json_strict(text: Column) -> Column:
     """Parse text holding exactly one JSON value; NULL for anything else.
 
-    Rejects truncated text, trailing content, a leading byte-order mark,
-    non-standard literals (NaN, Infinity) and objects with repeated member names.
+    Rejects truncated text, trailing content, a leading byte-order mark and
+    non-standard literals (NaN, Infinity).  Of members with one name the last
+    counts, if the session allows them (:func:`roadwatch.session.build_session` does).
     """
     return computed_once(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))),

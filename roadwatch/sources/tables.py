@@ -12,8 +12,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON documents repeat a member name (the last one counts), also in a session built elsewhere."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
+    accept_repeated_members(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

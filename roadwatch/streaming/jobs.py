@@ -31,6 +31,7 @@ from roadwatch.functions.requests import rate_bp
 from roadwatch.operators import feeds, lookups, served, textlog
 from roadwatch.operators.running import global_running
 from roadwatch.sources.store_io import append_new_rows, read_if_exists
+from roadwatch.sources.tables import accept_repeated_members
 
 LOOKUP_ROWS = "request_seq bigint, alert_key string, status int, doc variant"
 SERVED_ROWS = "request_seq bigint, alert_key string, status int, source string"
@@ -42,6 +43,7 @@ DISTINCT_ALERTS = f"{schemas.ALERTS}, content_sha256 string"
 
 
 def _read(spark: SparkSession, source: str, schema: str, max_files: int | None) -> DataFrame:
+    accept_repeated_members(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -8,25 +8,17 @@ from decimal import Decimal
 MISSING = object()
 
 
-def _no_repeats(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated member")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
 
 def strict_json(text):
-    """The one JSON value in ``text`` or MISSING (repeated members, NaN,
-    a byte-order mark or trailing content make it unreadable)."""
+    """The one JSON value in ``text`` or MISSING (NaN, a byte-order mark or
+    trailing content make it unreadable; of repeated members the last counts)."""
     if text is None:
         return MISSING
     try:
-        return json.loads(text, object_pairs_hook=_no_repeats, parse_float=Decimal,
-                          parse_constant=_reject_constant)
+        return json.loads(text, parse_float=Decimal, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return MISSING
 

@@ -109,7 +109,7 @@ def test_ingest_on_built_captures(spark):
         (12, at, "https://x/script.js?u=georss", body),             # only in the query
         (13, at, "https://x/api/georss", None),
         (14, at, "https://x/api/georss", b'[{"alerts": []}]'),
-        (15, at, "https://x/api/georss", b'{"alerts": [], "a": 1, "a": 2}'),  # repeated member
+        (15, at, "https://x/api/georss", b'{"alerts": [7], "alerts": [{"uuid": "u3", "a": 1, "a": 2}]}'),  # last counts
         (16, at, "https://x/api/georss", b'{"alerts": [{"_id": true}]} trailing'),
     ]
     df = spark.createDataFrame([(c, t, u, 200, "application/json", b) for c, t, u, b in built],
@@ -117,7 +117,7 @@ def test_ingest_on_built_captures(spark):
     _check(df, built)
     kinds = {r.capture_id: (r.kind, r.n_elements) for r in feeds.alerts_member_kinds(df).collect()}
     assert kinds == {1: ("array", 6), 5: ("array", 0), 7: ("null", None), 8: ("string", None),
-                     11: ("array", 6)}
+                     11: ("array", 6), 15: ("array", 1)}
 
 
 def test_dedup_and_cap(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import lookups, store
+from roadwatch.operators import incidents, lookups, store
 from roadwatch.operators.feeds import utc_date
 from roadwatch.session import run_dir
 from roadwatch.sources import sinks
@@ -127,6 +127,11 @@ def build_alert_table(spark, root, out: str | None = None):
     return spark.read.schema(by_day.schema).parquet(f"{out}/alerts").select(*typed.columns)
 
 
+def incident_groups(spark, root, radius_m: float = 1000, minutes: float = 30):
+    """Which stored alerts report the same incident."""
+    return incidents.incident_groups(incidents.placed_alerts(_stored(spark, root)), radius_m, minutes)
+
+
 def strip_stored_comments(spark, root):
     return store.strip_stored_comments(_stored(spark, root))
 

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch import schemas
-from roadwatch.operators import feeds
+from roadwatch.operators import feeds, history
 from roadwatch.session import run_dir
+from roadwatch.sources import sinks
 from roadwatch.sources.store_io import append_new_rows
 from roadwatch.sources.tables import read_table
 
@@ -80,6 +81,14 @@ def alert_city_hotspots(spark, root):
     return feeds.alert_city_hotspots(feeds.ingest_feed_captures(_captures(spark, root)))
 
 
+def alert_history(spark, root, out: str | None = None):
+    """Write the change history of every alert in the feed and return it."""
+    out = out or run_dir(spark, "alert_history")
+    versions = history.alert_history(feeds.ingest_feed_captures(_captures(spark, root)))
+    sinks.write_table(versions, out)
+    return spark.read.schema(versions.schema).parquet(out)
+
+
 def alert_type_daily(spark, root):
     return feeds.alert_type_daily(feeds.ingest_feed_captures(_captures(spark, root)))
 

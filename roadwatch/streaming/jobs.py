@@ -29,7 +29,9 @@ from roadwatch import schemas
 from roadwatch.functions import jsondoc as J
 from roadwatch.functions.requests import rate_bp
 from roadwatch.operators import feeds, lookups, served, textlog
+from roadwatch.operators.history import with_uuid
 from roadwatch.operators.running import global_running
+from roadwatch.sources.keyed_table import read_keyed, replace_rows
 from roadwatch.sources.store_io import append_new_rows, read_if_exists
 from roadwatch.sources.tables import accept_repeated_members
 
@@ -39,6 +41,7 @@ CHECKPOINT_ROWS = ("request_seq bigint, requests bigint, hits bigint, misses big
                    "hit_rate_bp bigint, miss_rate_bp bigint")
 COUNTERS = "batch_id bigint, requests bigint, hits bigint, misses bigint, max_seq bigint"
 FIRST_READS = "alert_key string"
+CURRENT_ALERTS = "uuid string, capture_id bigint, pos int, captured_at timestamp, doc variant"
 DISTINCT_ALERTS = f"{schemas.ALERTS}, content_sha256 string"
 
 
@@ -126,6 +129,28 @@ def start_dedup_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
+def start_current_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         buckets: int = 64, max_files: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """The latest state of every alert, in a table updated after each trigger.
+
+    Of the alerts with one ``uuid`` the one with the greatest ``capture_id``, then
+    ``pos``, stays, in whatever order captures land and however late.  Read the
+    table with :func:`read_current_alerts`.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        alerts = with_uuid(feeds.ingest_feed_captures(batch)).select("uuid", "capture_id", "pos", "captured_at", "doc")
+        replace_rows(alerts, table, CURRENT_ALERTS, "uuid", ["capture_id", "pos"], buckets)
+
+    stream = _read(spark, source, schemas.FEED_CAPTURES, max_files)
+    return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
+def read_current_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The table that :func:`start_current_alerts` keeps."""
+    return read_keyed(spark, table, CURRENT_ALERTS)
+
+
 # --- lookups ------------------------------------------------------------------
 
 def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame, out: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch import schemas
-from roadwatch.operators import served
+from roadwatch.operators import cache_curve, served
 from roadwatch.session import run_dir
 from roadwatch.sources import sinks
 from roadwatch.sources.store_io import written_once
@@ -40,6 +40,11 @@ def hit_rate_by_popularity(spark, root):
     return served.hit_rate_by_popularity(_log(spark, root))
 
 
+def cache_size_curve(spark, root, capacities=(41, 164, 656, 2624, 10496)):
+    """The hit share that caches of other sizes would reach; 41 alerts fill the present one."""
+    return cache_curve.cache_size_curve(_log(spark, root), capacities)
+
+
 def running_totals(spark, root):
     return served.running_totals(_log(spark, root))
 

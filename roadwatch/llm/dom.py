@@ -6,12 +6,19 @@ from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup "
-                   "time tt u var wbr".split())
-HIDDEN = frozenset("head noscript script style template title svg math iframe object canvas".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark math menclose mfrac mi "
+                   "mn mo mover mrow ms msqrt msub msubsup msup mtext munder nobr output picture q rb rp rt rtc ruby s samp "
+                   "semantics small span strike strong sub sup time tt u var wbr".split())
+#: Not text to read: neither kept nor counted, and no end of a line.
+HIDDEN = frozenset("annotation annotation-xml audio button canvas datalist head iframe noscript object script select style svg "
+                   "template textarea title video".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that cannot stand in a paragraph and so end it.
+_ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form "
+                    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table td th tr ul".split())
 #: An open element of the first kind ends where one of the second begins.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
-         "th": {"td", "th", "tr"}, "option": {"option"}}
+_ENDS = {"p": _ENDS_P, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
+         "th": {"td", "th", "tr"}}
 #: Elements that an implied end never reaches beyond.
 _WALLS = frozenset("article aside body dl div footer header main nav ol section table ul".split())
 
@@ -26,6 +33,19 @@ FURNITURE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs
                       "notice overlay pagination popup promo promoted recommended related reply replies search share "
                       "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split())
 MAIN_TEXT = frozenset("article body content copy entry main post story text".split())
+#: What follows one of these in a name says what is around or missing, as in ``has-sidebar``, not what the element is.
+_ABOUT_OTHERS = frozenset("has is no not with without".split())
+
+
+def name_parts(names: str) -> frozenset[str]:
+    """The words that the names in a class, id or role value are made of."""
+    parts = set()
+    for name in names.lower().split():
+        for word in name.replace("_", "-").split("-"):
+            if word in _ABOUT_OTHERS:
+                break
+            parts.add(word)
+    return frozenset(parts)
 
 
 class Node:
@@ -44,45 +64,53 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", frozenset(), None)
         self.links = self.hidden = 0
+        self.opened = Counter()
 
     def handle_starttag(self, tag, attrs):
+        if self.opened["head"] and tag not in _IN_HEAD:
+            self.handle_endtag("head")
         if tag in ("html", "body"):
             return
-        if tag not in INLINE:
+        if tag in _ENDS_P:
             self._imply_end(tag)
         names, keep = frozenset(), None
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                names |= frozenset(value.lower().replace("-", " ").replace("_", " ").split())
+                names |= name_parts(value)
             elif key == "data-keep":
                 keep = value
         node = Node(tag, names, self.open, keep)
         self.open.parts.append(node)
         if tag not in VOID:
             self.open = node
+            self.opened[tag] += 1
             self.links += tag == "a"
             self.hidden += tag in HIDDEN
 
     def _imply_end(self, tag):
+        if not any(self.opened[ended] for ended, by in _ENDS.items() if tag in by):
+            return
         node = self.open
         while node.parent and node.tag not in _WALLS:
-            if node.tag == "p" or tag in _ENDS.get(node.tag, ()):
+            if tag in _ENDS.get(node.tag, ()):
                 self._close(node)
                 return
             node = node.parent
 
     def _close(self, node):
         while self.open is not node.parent:
+            self.opened[self.open.tag] -= 1
             self.links -= self.open.tag == "a"
             self.hidden -= self.open.tag in HIDDEN
             self.open = self.open.parent
 
     def handle_endtag(self, tag):
+        if not self.opened[tag]:
+            return
         node = self.open
-        while node.parent and node.tag != tag:
+        while node.tag != tag:
             node = node.parent
-        if node.parent:
-            self._close(node)
+        self._close(node)
 
     def handle_data(self, data):
         if self.hidden:
@@ -145,7 +173,7 @@ def measures(blocks: list[Node]) -> list[list[float]]:
         rows.append([
             min(node.text, 5000), node.text / (node.below + 1), node.linked / size, node.marks / size, node.below,
             node.text / page, node.text / max(up.text if up else page, 1), depth, bad, good, bad_above, good_above,
-            kind, *[kinds_above >> i & 1 for i in range(5)], kinds_above >> 5 & 1, len(places),
+            kind, _KIND.get(up.tag, -1) if up else -1, *[kinds_above >> i & 1 for i in range(5)], kinds_above >> 5 & 1, len(places),
             places.get(id(node), 0) / max(len(places) - 1, 1), longest / size, tags[node.tag] / max(len(places), 1)])
     return rows
 

@@ -40,10 +40,12 @@ def decode(blocks: list[Node], log_odds: list[float]) -> set[int]:
     worth = dict(zip(map(id, blocks), log_odds))
     outer = {}
     for node in blocks[1:]:
-        up = node.parent
-        while id(up) not in worth:  # inline elements are not judged themselves
+        up, between = node.parent, []
+        while id(up) not in worth and id(up) not in outer:  # inline elements are not judged themselves
+            between.append(up)
             up = up.parent
-        outer[id(node)] = id(up)
+        judged = id(up) if id(up) in worth else outer[id(up)]
+        outer |= dict.fromkeys(map(id, (node, *between)), judged)
     for node in reversed(blocks[1:]):
         if (own := worth[id(node)]) > 0:
             worth[outer[id(node)]] += own

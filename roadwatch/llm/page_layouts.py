@@ -43,6 +43,11 @@ class Layout:
             text = f'<{(t := self.r.choice(["b", "em", "a"]))}>{first}</{t}> {rest}' if rest else text
         return self.tag(name, 1, text)
 
+    def linked_item(self) -> str:
+        """A list item of the article that is a link as a whole."""
+        self.lines.append(text := self.words(2, 12))
+        return self.tag("li", 1, f'<a href="/y">{text}</a>')
+
     def advert(self) -> str:
         r = self.r
         text = self.words(3, 30)
@@ -53,13 +58,15 @@ class Layout:
         r, parts = self.r, [self.line("h1", 2, 14)]
         for _ in range(r.choice([1, 2, 4, 8, 14])):
             kind = r.random()
-            if kind < 0.75:
+            if kind < 0.71:
                 parts.append(self.line("p", *r.choice([(1, 4), (5, 30), (20, 120)])))
-            elif kind < 0.82:
+            elif kind < 0.77:
                 parts.append(self.line(r.choice(["h2", "h3"]), 1, 8))
-            elif kind < 0.88:
+            elif kind < 0.83:
                 parts.append(self.tag(r.choice(["ul", "ol"]), 1, "".join(self.line("li", 2, 20) for _ in range(r.randint(2, 6)))))
-            elif kind < 0.91:
+            elif kind < 0.9:
+                parts.append(self.tag(r.choice(["ul", "ol"]), 1, "".join(self.linked_item() for _ in range(r.randint(2, 6)))))
+            elif kind < 0.92:
                 parts.append(self.tag("blockquote", 1, self.line("p", 5, 40)))
             elif kind < 0.94:
                 parts.append(self.tag("table", 1, self.tag("tr", 1, "".join(self.line("td", 1, 5) for _ in range(3)))))
@@ -92,6 +99,8 @@ class Layout:
                maybe(0.2, lambda: self.tag("div", 0, self.tag("p", 0, self.words(6, 30)) + self.tag("button", 0, "OK"), "cookie-notice consent notice popup")),
                maybe(0.5, self.advert), maybe(0.2, self.side)]
         body = self.article()
+        if r.random() < 0.25:  # a frame named after what else is in it
+            body = self.tag("div", 1, body + maybe(0.6, self.side), "layout-sidebar sidebar-left content-sidebar ads-page comments-open wrap")
         end = [maybe(0.3, self.advert), maybe(0.3, self.side), maybe(0.35, self.comments), maybe(0.25, self.form),
                maybe(0.85, lambda: self.part("footer", r.choice(["", "&copy; "]) + self.words(2, 25) + maybe(0.3, lambda: self.links(2, 6)), "footer site-footer"))]
         return ("<!DOCTYPE html><html><head><title>x</title><script>var a='<p>';</script></head><body>"

@@ -9,7 +9,8 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from roadwatch.llm import components, exact_dedup, licences, mixing, packing, passages, simhash
+from roadwatch.llm import exact_dedup, licences, mixing, packing, passages, simhash
+from roadwatch.operators import components
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "pe") for b in ("ra", "sen", "t", "vi")]
 

@@ -4,14 +4,15 @@ A file's own licence is the template most like one of its passages, by cosine
 of TF-IDF vectors, or the one it declares by an SPDX identifier.  Passages are
 lines, paragraphs, comments and the whole header, and for a licence file its
 whole text.  A file without a licence of its own inherits from the nearest
-directory above it that has a licence file.
+directory above it that has a licence file, recognised or not.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+import math
+from importlib.resources import files as package_files
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import saved, text_or_empty
@@ -53,6 +54,8 @@ TEMPLATES = {
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license",
                      "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
                      "Licensed under the 3-clause BSD license"],
+    "MIT OR GPL-1.0": ["Dual licensed under the MIT and GPL licenses"],
+    "MIT OR GPL-2.0": ["Dual licensed under the MIT or GPL Version 2 licenses"],
     "GPL-3.0": [*_gnu("", "3"), "Licensed under the GPL v3"],
     "GPL-2.0": [*_gnu("", "2"), "Licensed under the GPL v2"],
     "LGPL-3.0": [*_gnu("Lesser ", "3"), "Licensed under the LGPL v3"],
@@ -74,7 +77,7 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 #: A word that a passage must have, where licences differ in little else.
-_DECISIVE = {"GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.1": "2.1", "LGPL-3.0": "3", "AGPL-3.0": "affero",
+_DECISIVE = {"MIT OR GPL-1.0": "dual", "MIT OR GPL-2.0": "2", "GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.1": "2.1", "LGPL-3.0": "3", "AGPL-3.0": "affero",
              "GPL-1.0": "1", "LGPL-2.0": "library", "MPL-1.1": "1.1", "MPL-2.0": "2",
              "CC-BY-4.0": "4", "CC-BY-SA-4.0": "4", "CC-BY-NC-4.0": "4"}
 #: Every template has one of these in it, and so has every passage outside licence files that is compared.
@@ -86,12 +89,16 @@ _MARK = r"[ \t]*(?:#|//|--|;|%)"
 MIN_COSINE = 0.6
 #: Long texts share many common words, so a full licence text must be met almost word for word.
 MIN_COSINE_FULL = 0.85
+#: The licence of a licence file that is like no template.
+UNKNOWN = "unknown"
 
 
 def _templates() -> list[tuple[int, str, str, str | None, bool]]:
     """Number, licence, text and decisive word of every template, and whether it is a full licence text."""
     full = [(p.name.removesuffix(".txt"), p.read_text(encoding="utf-8"), True)
-            for p in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
+            for p in sorted(package_files(__package__).joinpath("licence_texts").iterdir(), key=lambda p: p.name)]
+    if not full:
+        raise FileNotFoundError("the package was shipped without its licence texts")
     # The permission alone, as it stands where blank lines part a header.
     full += [(name, text[text.index("Permission is"):text.index("The above")], True) for name, text, _ in full if name == "MIT"]
     notices = [(name, text, False) for name, texts in TEMPLATES.items() for text in texts]
@@ -106,34 +113,38 @@ def _terms(rows: DataFrame, key: list[str]) -> DataFrame:
             .agg((F.log(F.count(F.lit(1))) + 1).alias("n")))
 
 
+def _template_terms(spark: SparkSession) -> tuple[DataFrame, float]:
+    """Weight ``b`` of every term of every template in a vector of length 1, with the term's IDF; and the IDF of other terms."""
+    templates = _templates()
+    terms = _terms(spark.createDataFrame(templates, "template int, licence string, passage string, decisive string, whole boolean"),
+                   ["template", "licence", "decisive", "whole"])
+    idf = F.log(len(templates) / F.count(F.lit(1)).over(Window.partitionBy("term"))) + 1
+    length = F.sqrt(F.sum((F.col("n") * F.col("idf")) ** 2).over(Window.partitionBy("template")))
+    return saved(terms.withColumn("idf", idf).withColumn("b", F.col("n") * F.col("idf") / length).drop("n"),
+                 "template_terms"), math.log(len(templates)) + 1
+
+
 def match_notices(passages: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The best template for each distinct ``passage``: its ``md5``, ``licence``, ``cosine``.
 
-    Passages less alike than ``min_cosine`` are left out.  Term weights come from
-    the passages and templates together; ties go to the first licence by name.
+    Passages less alike than ``min_cosine`` are left out.  How telling a term is
+    follows from the templates alone, so a passage is judged the same in every
+    source tree; ties go to the first licence by name.
+
+    All terms of a passage stay in the task that its text was sent to.
     """
-    spark, templates = passages.sparkSession, _templates()
-    known = _terms(spark.createDataFrame(templates, "template int, licence string, passage string, decisive string, whole boolean"),
-                   ["template", "licence", "decisive", "whole"])
-    found = saved(_terms(passages.select("passage").distinct().withColumn("md5", F.md5("passage")), ["md5"]), "notice_terms")
-    n_passages = found.select("md5").distinct().agg(F.count(F.lit(1)) + len(templates)).scalar()
-    seen = (found.select("term").unionAll(known.select("term")).groupBy("term").agg(F.count(F.lit(1)).alias("passages"))
-            .select("term", (F.log(n_passages / F.col("passages")) + 1).alias("idf")))
-
-    def weighted(terms: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
-        vector = terms.join(seen, "term").withColumn(name, F.col("n") * F.col("idf")).drop("n", "idf")
-        return vector, vector.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias(f"{name}_norm"))
-
-    passage, passage_norm = weighted(found, "md5", "a")
-    template, template_norm = weighted(known, "template", "b")
-    template = saved(template.join(template_norm, "template"), "templates")
-    # The templates are a fixed list, so their copy has a known size.
-    alike = (passage.join(F.broadcast(template), "term").groupBy("md5", "template", "licence", "whole")
-             .agg(F.sum(F.col("a") * F.col("b") / F.col("b_norm")).alias("dot"),
-                  F.max(F.col("decisive").isNull() | (F.col("term") == F.col("decisive"))).alias("decided"))
-             .filter("decided").join(passage_norm, "md5").withColumn("cosine", F.col("dot") / F.col("a_norm")))
+    template, other_idf = _template_terms(passages.sparkSession)
+    idf = template.select("term", "idf").distinct()
+    texts = passages.groupBy(F.md5("passage").alias("md5")).agg(F.first("passage").alias("passage"))
+    # The templates are a fixed list, so their copies have a known size.
+    vector = _terms(texts, ["md5"]).join(F.broadcast(idf), "term", "left").select(
+        "md5", "term", (F.col("n") * F.coalesce("idf", F.lit(other_idf))).alias("a"))
+    vector = vector.withColumn("length", F.sqrt(F.sum(F.col("a") ** 2).over(Window.partitionBy("md5"))))
+    alike = (vector.join(F.broadcast(template.drop("idf")), "term").groupBy("md5", "template", "licence", "whole")
+             .agg(F.sum(F.col("a") * F.col("b") / F.col("length")).alias("cosine"),
+                  F.max(F.col("decisive").isNull() | (F.col("term") == F.col("decisive"))).alias("decided")))
     least = F.when(F.col("whole"), F.greatest(F.lit(min_cosine), F.lit(MIN_COSINE_FULL))).otherwise(min_cosine)
-    best = alike.filter(F.col("cosine") >= least).groupBy("md5", "licence").agg(F.max("cosine").alias("cosine"))
+    best = alike.filter(F.col("decided") & (F.col("cosine") >= least)).groupBy("md5", "licence").agg(F.max("cosine").alias("cosine"))
     rank = Window.partitionBy("md5").orderBy(F.desc(F.round("cosine", 9)), "licence")
     return best.withColumn("rank", F.row_number().over(rank)).filter("rank = 1").drop("rank")
 
@@ -162,6 +173,8 @@ def find_licences(files: DataFrame) -> DataFrame:
     All three are NULL where nothing applies.  Of several notices in a file, or
     licence files in a directory, the most alike counts; a declared SPDX
     expression has cosine 1 and is returned without "-only" and "-or-later".  A
+    licence file like no template has licence :data:`UNKNOWN` and cosine 0, and so has
+    what inherits from it: it may forbid what a licence further up allows.  A
     NULL path has no directory and only its own notices; rows with the same path
     share them.
     """
@@ -177,7 +190,8 @@ def find_licences(files: DataFrame) -> DataFrame:
     notices = saved(match_notices(passages), "matched_notices")
     matched = passages.select("path", F.md5("passage").alias("md5")).join(notices, "md5").select("path", "cosine", "licence")
     best = F.max(F.struct("cosine", "licence")).alias("best")
-    own = saved(matched.unionByName(declared).groupBy("path").agg(best), "own_licences")
+    unread = files.filter(whole).select("path", F.lit(0.0).alias("cosine"), F.lit(UNKNOWN).alias("licence"))
+    own = saved(matched.unionByName(declared).unionByName(unread).groupBy("path").agg(best), "own_licences")
 
     licensed = own.filter(name.rlike(_LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.max("best").alias("rule"))
     steps = F.split("folder", "/")

@@ -1,11 +1,17 @@
 """De-duplication, licences, mixing and packing against brute force on small built rows."""
 
 import hashlib
+import math
 import os
+import re
+import subprocess
+import sys
+import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -219,7 +225,7 @@ def gnu_header(kind, version):
 
 def test_licences_of_real_headers_and_licence_files(spark):
     texts = {p.stem: p.read_text(encoding="utf-8") for p in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
-    assert set(texts) >= set(licences.TEMPLATES) - {"AGPL-3.0"}
+    assert set(texts) >= {name for name in licences.TEMPLATES if " OR " not in name} - {"AGPL-3.0"}
     holder = "Copyright (c) 2019 Some Holder and contributors\n\n"
     rows = [(f"full/{name}/LICENSE", holder + text, name) for name, text in texts.items()]
     rows += [(f"full/{name}/sub/code.py", "x = 1", name) for name in texts]
@@ -243,8 +249,62 @@ def test_licences_of_real_headers_and_licence_files(spark):
         ("head/either.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
         *[(f"head/{name}.md", f"This work is licensed under a Creative Commons\nAttribution{kind} 4.0 International License.\n", name)
           for name, kind in [("CC-BY-4.0", ""), ("CC-BY-SA-4.0", "-ShareAlike"), ("CC-BY-NC-4.0", "-NonCommercial")]],
-        ("none/LICENSE", "To be decided.", None), ("none/story.txt", "With her permission, they left the house.\n" * 40, None),
+        ("head/jquery.js", "/* Dual licensed under the MIT and GPL licenses. */\nlet x;", "MIT OR GPL-1.0"),
+        ("none/LICENSE", "To be decided.", "unknown"), ("other/story.txt", "With her permission, they left the house.\n" * 40, None),
     ]
     files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
     got = {r.path: r.licence for r in licences.find_licences(files).collect()}
     assert {p: (got[p], name) for p, _, name in rows if got[p] != name} == {}
+
+
+#: An invented proprietary licence, and the ISC licence, which has no template.
+PROPRIETARY = "Copyright 2020 Example Ltd. All rights reserved. No part of this software may be copied, changed or passed on."
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+       "provided that the above copyright notice and this permission notice appear in all copies.")
+
+
+def test_a_licence_file_of_another_kind_stops_inheritance(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a.py", "x"), ("own/LICENSE", PROPRIETARY), ("own/b/c.py", "x"),
+            ("vendor/LICENSE", ISC), ("vendor/d.py", "x"), ("vendor/mit.py", "# Released under the MIT License.")]
+    got = licences.find_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: (r.licence, r.found_in) for r in got} == {
+        "LICENSE": ("MIT", "LICENSE"), "a.py": ("MIT", ""), "own/LICENSE": ("unknown", "own/LICENSE"), "own/b/c.py": ("unknown", "own"),
+        "vendor/LICENSE": ("unknown", "vendor/LICENSE"), "vendor/d.py": ("unknown", "vendor"), "vendor/mit.py": ("MIT", "vendor/mit.py")}
+
+
+def test_notices_have_the_cosine_of_their_vectors(spark):
+    def terms(text):
+        return Counter(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(\d)\.0(?!\d)", r"\1", text.lower())))
+
+    templates = [(name, terms(text), decisive, whole) for _, name, text, decisive, whole in licences._templates()]
+    seen = Counter(t for _, found, _, _ in templates for t in found)
+
+    def vector(found):
+        return {t: (1 + math.log(n)) * (1 + math.log(len(templates) / max(seen[t], 1))) for t, n in found.items()}
+
+    def best(text):
+        a, out = vector(terms(text)), {}
+        for name, found, decisive, whole in templates:
+            b = vector(found)
+            cosine = sum(a[t] * b.get(t, 0) for t in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+            if (not decisive or decisive in a) and cosine >= (0.85 if whole else 0.6):
+                out[name] = max(cosine, out.get(name, 0))
+        return min(out.items(), key=lambda x: (-round(x[1], 9), x[0])) if out else None
+
+    texts = [PROPRIETARY, ISC, gnu_header("", "2"), "licensed under the MIT license, mostly", "MIT", "Licensed under the GPL v3 or later",
+             "the the the License", *[text for _, _, text, _, _ in licences._templates()[::7]]]
+    rows = licences.match_notices(spark.createDataFrame([(t,) for t in texts * 2], "passage string")).collect()
+    found = {r.md5: (r.licence, pytest.approx(r.cosine)) for r in rows}
+    assert found == {hashlib.md5(t.encode()).hexdigest(): b for t in texts if (b := best(t))}
+
+
+def test_templates_load_from_an_archive(tmp_path):
+    root = Path(licences.__file__).parents[2]
+    with zipfile.ZipFile(tmp_path / "roadwatch.zip", "w") as archive:
+        for path in (root / "roadwatch").rglob("*"):
+            if path.suffix in (".py", ".txt"):
+                archive.write(path, path.relative_to(root))
+    code = "from roadwatch.llm import licences; print(licences.__file__, len(licences._templates()))"
+    out = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": str(tmp_path / "roadwatch.zip")},
+                         cwd=tmp_path, capture_output=True, text=True, check=True).stdout.split()
+    assert "roadwatch.zip" in out[0] and int(out[1]) == len(licences._templates())

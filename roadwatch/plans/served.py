@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch import schemas
-from roadwatch.operators import cache_curve, served
+from roadwatch.operators import cache_curve, served, service_levels
 from roadwatch.session import run_dir
 from roadwatch.sources import sinks
 from roadwatch.sources.store_io import written_once
@@ -57,6 +57,13 @@ def hourly_hit_rates(spark, root):
     return served.hourly_hit_rates(_log(spark, root))
 
 
+def rolling_service_levels(spark, root, out: str | None = None, hours: int = 24):
+    """Write a summary of every hour, and report the trailing ``hours`` from the summaries alone."""
+    out = out or run_dir(spark, "hourly_summaries")
+    sinks.write_table(service_levels.hourly_summaries(_log(spark, root)), out)
+    return service_levels.rolling_levels(spark.read.schema(service_levels.SUMMARIES).parquet(out), hours)
+
+
 def service_load_by_minute(spark, root):
     return served.service_load_by_minute(_log(spark, root))
 

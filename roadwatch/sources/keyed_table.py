@@ -8,13 +8,14 @@ in the table.  Which row of a key wins depends on the rows alone, so updates
 may come in any order and be repeated.
 
 Replaced folders stay until they are cleaned up; one that is no longer named
-by :func:`current_folders` can go once nobody reads it.
+by :meth:`KeyedTable.folders` can go once nobody reads it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,46 +25,62 @@ from roadwatch.sources.store_io import read_if_exists
 _SWITCHES = "version bigint, bucket int, folder string"
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class KeyedTable:
+    """The table at ``path`` with columns ``schema``: of each ``key`` the row with the greatest ``newest`` columns.
 
-
-def current_folders(spark: SparkSession, path: str) -> tuple[dict[int, str], int]:
-    """The folder of every bucket that has rows, and the number of the last update."""
-    switches = read_if_exists(spark, f"{path}/switches", _SWITCHES)
-    if switches is None:
-        return {}, 0
-    rows = switches.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("last")).collect()
-    return {r.bucket: r.last.folder for r in rows}, max((r.last.version for r in rows), default=0)
-
-
-def read_keyed(spark: SparkSession, path: str, schema: str, buckets: Sequence[int] | None = None) -> DataFrame:
-    """The current rows, of all keys or of those in ``buckets``."""
-    folders, _ = current_folders(spark, path)
-    chosen = [f"{path}/rows/{folder}/bucket={b}" for b, folder in folders.items() if buckets is None or b in buckets]
-    return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
-
-
-def replace_rows(rows: DataFrame, path: str, schema: str, key: str, newest: Sequence[str], buckets: int = 64) -> None:
-    """Bring ``rows`` into the table at ``path``: of each ``key`` the row with the greatest ``newest`` columns stays.
-
-    Assumes one writer at a time and the same number of ``buckets`` in every call.
+    ``buckets`` is fixed for the life of a table.  Choose it so that a bucket is
+    a file of usual size when the table is fully grown: an update or a search for
+    few keys then touches few of the files.  Assumes one writer at a time.
     """
-    spark = rows.sparkSession
-    names = rows.columns
-    others = [c for c in names if c != key]
-
-    def winners(candidates: DataFrame) -> DataFrame:
-        best = F.max_by(F.struct(*others), F.struct(*newest)).alias("best")
-        return candidates.groupBy(key).agg(best).select(key, "best.*").select(*names)
-
-    rows = winners(rows).withColumn("bucket", bucket_of(key, buckets)).persist()
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if touched:
-        folder, (_, version) = uuid.uuid4().hex, current_folders(spark, path)
-        merged = winners(read_keyed(spark, path, schema, touched).unionByName(rows.drop("bucket")))
-        (merged.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
-         .write.partitionBy("bucket").parquet(f"{path}/rows/{folder}"))
-        switch = spark.createDataFrame([(version + 1, b, folder) for b in touched], _SWITCHES)
-        switch.coalesce(1).write.mode("append").parquet(f"{path}/switches")
-    rows.unpersist()
+
+    path: str
+    schema: str
+    key: str
+    newest: Sequence[str]
+    buckets: int = 64
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect()]
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c != self.key]
+        best = F.max_by(F.struct(*others), F.struct(*self.newest)).alias("best")
+        return rows.groupBy(self.key).agg(best).select(self.key, "best.*").select(*rows.columns)
+
+    def folders(self, spark: SparkSession) -> tuple[dict[int, str], int]:
+        """The current folder of every bucket that has rows, and the number of the last update."""
+        switches = read_if_exists(spark, f"{self.path}/switches", _SWITCHES)
+        if switches is None:
+            return {}, 0
+        rows = switches.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("last")).collect()
+        return {r.bucket: r.last.folder for r in rows}, max((r.last.version for r in rows), default=0)
+
+    def read(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all keys or of those in ``buckets``."""
+        folders, _ = self.folders(spark)
+        chosen = [b for b in folders if buckets is None or b in set(buckets)]
+        if not chosen:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[f"{self.path}/rows/{folders[b]}/bucket={b}" for b in chosen])
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold keys of ``rows``: whole buckets, and no others are read."""
+        return self.read(rows.sparkSession, self._buckets_of(rows.select(self.key)))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Bring ``rows`` in, where they are newer than what the table has."""
+        spark, folder = rows.sparkSession, uuid.uuid4().hex
+        rows = self._winners(rows).persist()
+        touched = self._buckets_of(rows)
+        if touched:
+            merged = self._winners(self.read(spark, touched).unionByName(rows))
+            (merged.withColumn("bucket", self._bucket()).repartition("bucket")
+             .write.partitionBy("bucket").parquet(f"{self.path}/rows/{folder}"))
+            version = self.folders(spark)[1] + 1
+            switch = spark.createDataFrame([(version, b, folder) for b in touched], _SWITCHES)
+            switch.coalesce(1).write.mode("append").parquet(f"{self.path}/switches")
+        rows.unpersist()

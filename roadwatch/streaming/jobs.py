@@ -31,7 +31,7 @@ from roadwatch.functions.requests import rate_bp
 from roadwatch.operators import feeds, lookups, served, textlog
 from roadwatch.operators.history import with_uuid
 from roadwatch.operators.running import global_running
-from roadwatch.sources.keyed_table import read_keyed, replace_rows
+from roadwatch.sources.keyed_table import KeyedTable
 from roadwatch.sources.store_io import append_new_rows, read_if_exists
 from roadwatch.sources.tables import accept_repeated_members
 
@@ -40,7 +40,8 @@ SERVED_ROWS = "request_seq bigint, alert_key string, status int, source string"
 CHECKPOINT_ROWS = ("request_seq bigint, requests bigint, hits bigint, misses bigint, "
                    "hit_rate_bp bigint, miss_rate_bp bigint")
 COUNTERS = "batch_id bigint, requests bigint, hits bigint, misses bigint, max_seq bigint"
-FIRST_READS = "alert_key string"
+#: ``since`` is the request that read the key, negated, so that the earliest is the greatest.
+FIRST_READS = "alert_key string, since bigint"
 CURRENT_ALERTS = "uuid string, capture_id bigint, pos int, captured_at timestamp, doc variant"
 DISTINCT_ALERTS = f"{schemas.ALERTS}, content_sha256 string"
 
@@ -129,37 +130,48 @@ def start_dedup_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
+def current_alerts(table: str, buckets: int = 64) -> KeyedTable:
+    """The table of current alerts at ``table``, as :func:`start_current_alerts` keeps it."""
+    return KeyedTable(table, CURRENT_ALERTS, "uuid", ("capture_id", "pos"), buckets)
+
+
+def alert_store(table: str, buckets: int = 64) -> KeyedTable:
+    """Stored alerts at ``table`` by key, for lookups that read only the buckets of the keys asked for."""
+    return KeyedTable(table, schemas.STORED_ALERTS, "alert_key", ("inserted_at", "doc"), buckets)
+
+
+def _stored_for(stored: DataFrame | KeyedTable, requests: DataFrame) -> DataFrame:
+    return stored.around(requests) if isinstance(stored, KeyedTable) else stored
+
+
 def start_current_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
                          buckets: int = 64, max_files: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """The latest state of every alert, in a table updated after each trigger.
 
     Of the alerts with one ``uuid`` the one with the greatest ``capture_id``, then
-    ``pos``, stays, in whatever order captures land and however late.  Read the
-    table with :func:`read_current_alerts`.
+    ``pos``, stays, in whatever order captures land and however late.  Read it with
+    ``current_alerts(table).read(spark)``.
     """
+    current = current_alerts(table, buckets)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         alerts = with_uuid(feeds.ingest_feed_captures(batch)).select("uuid", "capture_id", "pos", "captured_at", "doc")
-        replace_rows(alerts, table, CURRENT_ALERTS, "uuid", ["capture_id", "pos"], buckets)
+        current.replace(alerts)
 
     stream = _read(spark, source, schemas.FEED_CAPTURES, max_files)
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
-def read_current_alerts(spark: SparkSession, table: str) -> DataFrame:
-    """The table that :func:`start_current_alerts` keeps."""
-    return read_keyed(spark, table, CURRENT_ALERTS)
-
-
 # --- lookups ------------------------------------------------------------------
 
-def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame, out: str,
+def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame | KeyedTable, out: str,
                         checkpoint: str, max_files: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Each landed request resolved against the fixed stored collection."""
+    """Each landed request resolved against the stored collection, a DataFrame or an :func:`alert_store`."""
     def resolve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_new_rows(lookups.lookup_alerts(batch, stored), out, ["request_seq"], LOOKUP_ROWS,
+        append_new_rows(lookups.lookup_alerts(batch, _stored_for(stored, batch)), out, ["request_seq"], LOOKUP_ROWS,
                         _near(batch, "request_seq"))
         batch.unpersist()
 
@@ -167,36 +179,33 @@ def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame, out
     return _start(stream.writeStream.foreachBatch(resolve), checkpoint, available_now)
 
 
-def start_serve_requests(spark: SparkSession, source: str, cache: DataFrame, stored: DataFrame,
-                         log_path: str, first_reads_path: str, checkpoint: str,
+def start_serve_requests(spark: SparkSession, source: str, cache: DataFrame, stored: DataFrame | KeyedTable,
+                         log_path: str, first_reads_path: str, checkpoint: str, buckets: int = 16,
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """The lookup service over landing requests.
 
     ``first_reads_path`` holds every key already read from the store; a key's
     first store read in any trigger is logged 'store', all later ones 'cache'.
     Within a trigger at most one row per key is a store read, so only those
-    rows meet the first-reads table.  The log is appended before the table,
-    so a replayed trigger recomputes the labels it already logged.
+    rows meet the first reads, and only in the buckets of their own keys.  The
+    log is appended before the first reads, so a replayed trigger recomputes
+    the labels it already logged.
     """
+    first_reads = KeyedTable(first_reads_path, FIRST_READS, "alert_key", ("since",), buckets)
+
     def serve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        keys = lookups.resolve_keys(lookups.requested_keys(batch), stored, cache).drop("doc")
-        resolved = lookups.serve_resolved(batch, keys).persist()
-        answered = resolved
-        seen = read_if_exists(spark, first_reads_path, FIRST_READS)
-        if seen is not None:
-            seen = seen.select("alert_key", F.lit(True).alias("_seen"))
-            store_rows = answered.filter(F.col("source") == "store").join(seen, "alert_key", "left")
-            relabelled = store_rows.select(
-                *[c for c in answered.columns if c != "source"],
-                F.when(F.col("_seen").isNotNull(), F.lit("cache")).otherwise(F.col("source")).alias("source"))
-            answered = answered.filter(~F.coalesce(F.col("source") == "store", F.lit(False))) \
-                .unionByName(relabelled)
-        log_rows = answered.select("request_seq", "alert_key", "status", "source")
-        append_new_rows(log_rows, log_path, ["request_seq"], SERVED_ROWS, _near(batch, "request_seq"))
-        new_reads = answered.filter(F.col("source") == "store").select("alert_key")
-        append_new_rows(new_reads, first_reads_path, ["alert_key"], FIRST_READS)
-        resolved.unpersist()
+        keys = lookups.resolve_keys(lookups.requested_keys(batch), _stored_for(stored, batch), cache).drop("doc")
+        answered = lookups.serve_resolved(batch, keys).select("request_seq", "alert_key", "status", "source").persist()
+        from_store = F.coalesce(F.col("source") == "store", F.lit(False))
+        reads = answered.filter(from_store)
+        seen = first_reads.around(reads).select("alert_key", F.lit("cache").alias("_seen"))
+        relabelled = reads.join(seen, "alert_key", "left").select(
+            "request_seq", "alert_key", "status", F.coalesce("_seen", "source").alias("source"))
+        append_new_rows(answered.filter(~from_store).unionByName(relabelled), log_path, ["request_seq"], SERVED_ROWS,
+                        _near(batch, "request_seq"))
+        first_reads.replace(relabelled.filter("source = 'store'").select("alert_key", (-F.col("request_seq")).alias("since")))
+        answered.unpersist()
         batch.unpersist()
 
     stream = _read(spark, source, schemas.LOOKUP_REQUESTS, max_files)

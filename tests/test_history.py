@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from roadwatch import schemas
-from roadwatch.operators import feeds, history
+from roadwatch.operators import feeds, history, lookups
 from roadwatch.plans import feeds as plans
-from roadwatch.sources import keyed_table
+from roadwatch.sources.keyed_table import KeyedTable
 from roadwatch.sources.tables import read_table
 from roadwatch.streaming import jobs
 
@@ -70,25 +70,38 @@ def test_current_alerts_in_any_order(spark, tmp_path):
             part.repartition(2).write.mode("append").parquet(f"{base}/landing")
             jobs.start_current_alerts(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint", buckets=4,
                                       max_files=1).awaitTermination()
-        rows = jobs.read_current_alerts(spark, f"{base}/table").withColumn("doc", F.to_json("doc")).collect()
+        rows = jobs.current_alerts(f"{base}/table").read(spark).withColumn("doc", F.to_json("doc")).collect()
         assert len(rows) == len(latest)
         assert {r.uuid: (r.capture_id, r.pos, r.captured_at, json.loads(r.doc, parse_float=float)) for r in rows} == latest
 
 
 def test_an_update_touches_only_its_buckets(spark, tmp_path):
-    schema, path = "k string, n int, v string", str(tmp_path)
-    rows = spark.createDataFrame([(f"k{i}", 1, "old") for i in range(100)], schema)
-    keyed_table.replace_rows(rows, path, schema, "k", ["n"], buckets=16)
-    before, _ = keyed_table.current_folders(spark, path)
-    keyed_table.replace_rows(spark.createDataFrame([("k5", 2, "new"), ("k6", 0, "late")], schema), path, schema, "k", ["n"], 16)
-    after, version = keyed_table.current_folders(spark, path)
+    table = KeyedTable(str(tmp_path), "k string, n int, v string", "k", ("n",), buckets=16)
+    rows = spark.createDataFrame([(f"k{i}", 1, "old") for i in range(100)], table.schema)
+    table.replace(rows)
+    before, _ = table.folders(spark)
+    table.replace(spark.createDataFrame([("k5", 2, "new"), ("k6", 0, "late")], table.schema))
+    after, version = table.folders(spark)
     assert version == 2 and 1 <= sum(before[b] != after[b] for b in after) <= 2
-    keyed_table.replace_rows(rows.limit(0), path, schema, "k", ["n"], 16)
-    state = {r.k: r.v for r in keyed_table.read_keyed(spark, path, schema).collect()}
-    assert state == {f"k{i}": "old" for i in range(100)} | {"k5": "new"}
+    table.replace(rows.limit(0))
+    assert {r.k: r.v for r in table.read(spark).collect()} == {f"k{i}": "old" for i in range(100)} | {"k5": "new"}
     # An update that stopped before its switch is not seen.
-    rows.write.parquet(f"{path}/rows/unfinished/bucket=1")
-    assert keyed_table.read_keyed(spark, path, schema).count() == 100
+    rows.write.parquet(f"{tmp_path}/rows/unfinished/bucket=1")
+    assert table.read(spark).count() == 100
+
+
+def test_lookups_read_few_files_however_large_the_store(spark, tmp_path):
+    store = jobs.alert_store(f"{tmp_path}/store", buckets=64)
+    stored = read_table(spark, data_dir("sf0.01"), "stored_alerts")
+    store.replace(stored)
+    assert store.read(spark).count() == stored.count()
+    requests = read_table(spark, data_dir("sf0.01"), "lookup_requests").orderBy("request_seq").limit(6)
+    assert len(store.around(requests).inputFiles()) <= 6 < len(store.read(spark).inputFiles()) / 5
+    requests.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    jobs.start_lookup_alerts(spark, f"{tmp_path}/landing", store, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    got, expected = (df.withColumn("doc", F.to_json("doc")).orderBy("request_seq").collect() for df in (
+        spark.read.schema(jobs.LOOKUP_ROWS).parquet(f"{tmp_path}/out"), lookups.lookup_alerts(requests, stored)))
+    assert got == expected
 
 
 def test_empty_feed(spark):

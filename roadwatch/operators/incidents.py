@@ -87,14 +87,15 @@ def _later_neighbours(radius: float) -> Column:
              if (t, x, y, z) > (0, 0, 0, 0)]
     offsets = F.array(*[F.struct(*[F.lit(v).alias(a) for v, a in zip(step, "txyz")]) for step in steps])
     cell = F.col("cell")
-    around = F.transform(offsets, lambda o: F.struct(cell["type"].alias("type"), *[(cell[a] + o[a]).alias(a) for a in _AXES]))
 
-    def on_surface(c: Column) -> Column:
-        near = sum(F.greatest(c[a], -c[a] - 1, F.lit(0)).cast("double") ** 2 for a in _AXES[:3])
-        far = sum(F.greatest(c[a] + 1, -c[a]).cast("double") ** 2 for a in _AXES[:3])
+    def on_surface(o: Column) -> Column:
+        ends = [(cell[a] + o[a]).cast("double") for a in _AXES[:3]]
+        near = sum(F.greatest(c, -c - 1, F.lit(0.0)) ** 2 for c in ends)
+        far = sum(F.greatest(c + 1, -c) ** 2 for c in ends)
         return (near <= (radius + 0.01) ** 2) & (far >= (radius - 0.01) ** 2)
 
-    return F.filter(around, on_surface)
+    return F.transform(F.filter(offsets, on_surface), lambda o: F.struct(
+        cell["type"].alias("type"), *[(cell[a] + o[a]).alias(a) for a in _AXES]))
 
 
 def _compared(pairs: DataFrame, points: DataFrame, level: int, reach: float, span_ms: int) -> DataFrame:
@@ -125,7 +126,9 @@ def _smaller_boxes(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame
 def _cell_links(cells: DataFrame, points: DataFrame, radius: float, reach: float, span_ms: int) -> DataFrame:
     """Links between cells, each named by its smallest alert key."""
     box = F.struct(*cells.columns)
-    later = cells.select(F.col("first").alias("node"), box.alias("a"), F.explode(_later_neighbours(radius)).alias("cell"))
+    # Finding neighbours takes long for the size of the rows, so they are dealt over all tasks first.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later = cells.repartition(tasks).select(F.col("first").alias("node"), box.alias("a"), F.explode(_later_neighbours(radius)).alias("cell"))
     pairs = later.join(cells.select("cell", F.col("first").alias("root"), box.alias("b")), "cell").drop("cell")
     links, level = [], 0
     while True:

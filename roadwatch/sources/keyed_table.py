@@ -61,8 +61,10 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all keys or of those in ``buckets``."""
-        folders, _ = self.folders(spark)
-        chosen = [b for b in folders if buckets is None or b in set(buckets)]
+        return self._read(spark, self.folders(spark)[0], buckets)
+
+    def _read(self, spark: SparkSession, folders: dict[int, str], buckets: Iterable[int] | None) -> DataFrame:
+        chosen = list(folders) if buckets is None else [b for b in buckets if b in folders]
         if not chosen:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*[f"{self.path}/rows/{folders[b]}/bucket={b}" for b in chosen])
@@ -77,10 +79,10 @@ class KeyedTable:
         rows = self._winners(rows).persist()
         touched = self._buckets_of(rows)
         if touched:
-            merged = self._winners(self.read(spark, touched).unionByName(rows))
+            folders, version = self.folders(spark)
+            merged = self._winners(self._read(spark, folders, touched).unionByName(rows))
             (merged.withColumn("bucket", self._bucket()).repartition("bucket")
              .write.partitionBy("bucket").parquet(f"{self.path}/rows/{folder}"))
-            version = self.folders(spark)[1] + 1
-            switch = spark.createDataFrame([(version, b, folder) for b in touched], _SWITCHES)
+            switch = spark.createDataFrame([(version + 1, b, folder) for b in touched], _SWITCHES)
             switch.coalesce(1).write.mode("append").parquet(f"{self.path}/switches")
         rows.unpersist()

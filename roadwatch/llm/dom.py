@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,6 +20,7 @@ _ENDS_P = frozenset("address article aside blockquote center details dialog dir
 #: An open element of the first kind ends where one of the second begins.
 _ENDS = {"p": _ENDS_P, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
          "th": {"td", "th", "tr"}}
+_ENDED_BY = {tag: tuple(ended for ended, by in _ENDS.items() if tag in by) for tag in _ENDS_P}
 #: Elements that an implied end never reaches beyond.
 _WALLS = frozenset("article aside body dl div footer header main nav ol section table ul".split())
 
@@ -37,6 +39,7 @@ MAIN_TEXT = frozenset("article body content copy entry main post story text".spl
 _ABOUT_OTHERS = frozenset("has is no not with without".split())
 
 
+@lru_cache(10_000)
 def name_parts(names: str) -> frozenset[str]:
     """The words that the names in a class, id or role value are made of."""
     parts = set()
@@ -64,7 +67,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", frozenset(), None)
         self.links = self.hidden = 0
-        self.opened = Counter()
+        self.opened = defaultdict(int)
 
     def handle_starttag(self, tag, attrs):
         if self.opened["head"] and tag not in _IN_HEAD:
@@ -88,11 +91,15 @@ class _Builder(HTMLParser):
             self.hidden += tag in HIDDEN
 
     def _imply_end(self, tag):
-        if not any(self.opened[ended] for ended, by in _ENDS.items() if tag in by):
+        ended, opened = _ENDED_BY[tag], self.opened
+        for name in ended:
+            if opened[name]:
+                break
+        else:
             return
         node = self.open
         while node.parent and node.tag not in _WALLS:
-            if tag in _ENDS.get(node.tag, ()):
+            if node.tag in ended:
                 self._close(node)
                 return
             node = node.parent

@@ -180,12 +180,6 @@ def string_member(v: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
 
 
-def integer_member(v: Column, name: str) -> Column:
-    """A top-level member's value when it is a JSON integer; NULL otherwise."""
-    m = member(v, name)
-    return F.when(F.schema_of_variant(m) == "BIGINT", F.variant_get(m, "$", "bigint"))
-
-
 def whole_member(v: Column, name: str) -> Column:
     """A top-level member's value when it is a whole number of 64 bits in any spelling (3, 3.0, 3e0); NULL otherwise."""
     return canonical_json(member(v, name)).try_cast("bigint")

@@ -167,7 +167,7 @@ def alert_sightings(alerts: DataFrame) -> DataFrame:
     """Per alert uuid: captures, rows, first and last sighting, top thumbs_up, versions."""
     with_uuid = alerts.select(
         J.string_member(F.col("doc"), "uuid").alias("uuid"), "capture_id", "captured_at",
-        J.integer_member(F.col("doc"), "thumbs_up").alias("thumbs_up"),
+        J.whole_member(F.col("doc"), "thumbs_up").alias("thumbs_up"),
         J.content_hash(F.col("doc")).alias("_content"))
     return (with_uuid.filter(F.col("uuid").isNotNull()).groupBy("uuid").agg(
         F.count_distinct("capture_id").alias("captures"),
@@ -222,7 +222,7 @@ def alert_report_lag(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
     out; a uuid reported with different times keeps its earliest one.
     """
     sightings = (alerts.select(J.string_member(F.col("doc"), "uuid").alias("uuid"), "captured_at",
-                               J.integer_member(F.col("doc"), "reported_ms").alias("reported_ms"))
+                               J.whole_member(F.col("doc"), "reported_ms").alias("reported_ms"))
                  .filter(F.col("uuid").isNotNull() & F.col("reported_ms").isNotNull())
                  .groupBy("uuid")
                  .agg(F.min("captured_at").alias("first_seen"), F.min("reported_ms").alias("reported_ms")))

@@ -53,6 +53,29 @@ def test_quality_on_held_out_rows(spark):
     assert quality.drop_low_quality(odd, untaught).count() == 4
 
 
+def test_quality_learns_from_every_label(spark):
+    # Invented texts: the few bad ones come last in the order of hashed ids.
+    ids = [r.id for r in spark.range(20_050).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "one two, three four." if at < 20_000 else "BUY!! BUY!! | 100 %", int(at < 20_000)) for at, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = quality.score_documents(docs, model).join(docs.select("doc_id", "quality"), "doc_id")
+    assert scored.filter("predicted <> quality").count() == 0
+
+
+def test_quality_weighs_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, invented_text(rng, int(rng.integers(5, 90))) + " | 7" * int(rng.integers(0, 6)), int(rng.random() < 0.6)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs, docs.select("doc_id", "quality"))
+    x = (np.array([quality.features(text) for _, text, _ in rows]) - model.mean) / model.scale
+    good = np.array([q for *_, q in rows], bool)
+    gaps = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ model.weights))) / len(gaps) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert (model.score((x * model.scale) + model.mean) < quality.CUT).sum() == (~good).sum()
+
+
 def test_paragraphs_of_long_articles_have_siblings():
     page = dom.parse("<article>" + "\n".join(f"<p>Paragraph {i}.</p>" for i in range(400)) + "</article>")
     rows = dom.measures(dom.blocks_of(page))[2:]

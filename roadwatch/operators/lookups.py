@@ -102,6 +102,21 @@ def resolve_keys(keys: DataFrame, stored: DataFrame, cache: DataFrame | None = N
                       F.when(ok, source).alias("source"), F.when(ok, doc).alias("doc"))
 
 
+def known_keys(stored: DataFrame, cache: DataFrame) -> DataFrame:
+    """Every key that the snapshot or the store holds, with the status and tier of its answer.
+
+    The answers are those of :func:`resolve_keys`, without documents: a small
+    table for those who ask for many batches of keys.
+    """
+    def answers(docs: DataFrame, tier: str) -> DataFrame:
+        ok = F.col("readable")
+        return docs.select("alert_key", F.when(ok, 200).otherwise(500).alias("status"), F.when(ok, F.lit(tier)).alias("source"))
+
+    cached = answers(cache_documents(cache).select("alert_key", F.col("doc").isNotNull().alias("readable")), "cache")
+    held = answers(stored.select("alert_key", J.parse_object(F.col("doc")).isNotNull().alias("readable")), "store")
+    return cached.unionByName(held.join(cached, "alert_key", "left_anti"))
+
+
 def resolve_requested(requests: DataFrame, stored: DataFrame, cache: DataFrame | None = None) -> DataFrame:
     """:func:`resolve_keys` for the keys of ``requests``, written once for all the joins that read it."""
     return written_once(resolve_keys(requested_keys(requests), stored, cache), "resolved_keys")

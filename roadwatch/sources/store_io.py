@@ -28,18 +28,29 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def not_written(df: DataFrame, path: str, keys: list[str], schema: str, among: Column | None = None) -> DataFrame:
+    """The rows of ``df`` whose key is not in the table at ``path`` yet.
+
+    Keys compare NULL-safely.  ``among`` says which written rows can hold a key
+    of ``df``, so that the others need not be read; if there are none, ``df`` is
+    not shuffled either.
+    """
+    existing = read_if_exists(df.sparkSession, path, schema)
+    if existing is None:
+        return df
+    if among is not None:
+        existing = existing.filter(among)
+        if existing.isEmpty():
+            return df
+    present = existing.select(*keys).distinct()
+    return df.join(present, [df[k].eqNullSafe(present[k]) for k in keys], "left_anti")
+
+
 def append_new_rows(df: DataFrame, path: str, keys: list[str], schema: str,
                     among: Column | None = None) -> None:
-    """Append the rows of ``df`` whose key is not in the table yet.
+    """Append the rows of ``df`` whose key is not in the table yet (see :func:`not_written`).
 
-    Keys compare NULL-safely, so re-running a batch adds nothing; an empty
-    batch adds nothing.  Assumes one writer per table at a time.  ``among`` says
-    which written rows can hold a key of ``df``, so that the others need not be read.
+    Re-running a batch adds nothing; an empty batch adds nothing.  Assumes one
+    writer per table at a time.
     """
-    existing = read_if_exists(df.sparkSession, path, schema)
-    if existing is not None:
-        existing = existing if among is None else existing.filter(among)
-        present = existing.select(*keys).distinct()
-        cond = [df[k].eqNullSafe(present[k]) for k in keys]
-        df = df.join(present, cond, "left_anti")
-    df.write.mode("append").parquet(path)
+    not_written(df, path, keys, schema, among).write.mode("append").parquet(path)

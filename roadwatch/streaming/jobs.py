@@ -32,7 +32,7 @@ from roadwatch.operators import feeds, lookups, served, textlog
 from roadwatch.operators.history import with_uuid
 from roadwatch.operators.running import global_running
 from roadwatch.sources.keyed_table import KeyedTable
-from roadwatch.sources.store_io import append_new_rows, read_if_exists
+from roadwatch.sources.store_io import append_new_rows, not_written, read_if_exists, written_once
 from roadwatch.sources.tables import accept_repeated_members
 
 LOOKUP_ROWS = "request_seq bigint, alert_key string, status int, doc variant"
@@ -186,26 +186,28 @@ def start_serve_requests(spark: SparkSession, source: str, cache: DataFrame, sto
 
     ``first_reads_path`` holds every key already read from the store; a key's
     first store read in any trigger is logged 'store', all later ones 'cache'.
-    Within a trigger at most one row per key is a store read, so only those
-    rows meet the first reads, and only in the buckets of their own keys.  The
-    log is appended before the first reads, so a replayed trigger recomputes
-    the labels it already logged.
+    Labels are settled per key, before the requests are joined: the documents of
+    a fixed store are read once per start, and a trigger meets only the first
+    reads in the buckets of its own keys.  The log is appended before the first
+    reads, so a replayed trigger recomputes the labels it already logged.
     """
     first_reads = KeyedTable(first_reads_path, FIRST_READS, "alert_key", ("since",), buckets)
+    fixed = None if isinstance(stored, KeyedTable) else written_once(lookups.known_keys(stored, cache), "known_keys")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        keys = lookups.resolve_keys(lookups.requested_keys(batch), _stored_for(stored, batch), cache).drop("doc")
-        answered = lookups.serve_resolved(batch, keys).select("request_seq", "alert_key", "status", "source").persist()
-        from_store = F.coalesce(F.col("source") == "store", F.lit(False))
-        reads = answered.filter(from_store)
-        seen = first_reads.around(reads).select("alert_key", F.lit("cache").alias("_seen"))
-        relabelled = reads.join(seen, "alert_key", "left").select(
-            "request_seq", "alert_key", "status", F.coalesce("_seen", "source").alias("source"))
-        append_new_rows(answered.filter(~from_store).unionByName(relabelled), log_path, ["request_seq"], SERVED_ROWS,
-                        _near(batch, "request_seq"))
-        first_reads.replace(relabelled.filter("source = 'store'").select("alert_key", (-F.col("request_seq")).alias("since")))
-        answered.unpersist()
+        known = lookups.known_keys(stored.around(batch), cache) if fixed is None else fixed
+        asked = lookups.requested_keys(batch).join(known, "alert_key", "left").persist()
+        seen = first_reads.around(asked.filter("source = 'store'")).select("alert_key", F.lit("cache").alias("_seen"))
+        read_before = (F.col("source") == "store") & F.col("_seen").isNotNull()
+        keys = written_once(asked.join(seen, "alert_key", "left").select(
+            "alert_key", "requests", "first_seq", F.coalesce("status", F.lit(404)).alias("status"),
+            F.when(read_before, F.col("_seen")).otherwise(F.col("source")).alias("source")), "resolved_keys")
+        asked.unpersist()
+        new = not_written(batch, log_path, ["request_seq"], SERVED_ROWS, _near(batch, "request_seq"))
+        (lookups.serve_resolved(new, keys).select("request_seq", "alert_key", "status", "source")
+         .write.mode("append").parquet(log_path))
+        first_reads.replace(keys.filter("source = 'store'").select("alert_key", (-F.col("first_seq")).alias("since")))
         batch.unpersist()
 
     stream = _read(spark, source, schemas.LOOKUP_REQUESTS, max_files)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import lookups, store
 from roadwatch.plans.lookups import MISSING_IDS_SQL, REQUEST_STATUS_DRIFT_SQL, VALIDATE_REQUESTS_SQL
+from roadwatch.sources.store_io import not_written
 from roadwatch.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.01"]
@@ -286,3 +287,22 @@ def test_listing(spark, folder):
     assert len(got) == 1 and spark_json(got[0].doc) == stored_doc(rows[k], k)
     assert store.get_alert(stored, k.upper() + " ").count() == (1 if (k.upper() + " ") in rows else 0)
     assert store.get_alert(stored, "").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_known_keys_answer_as_the_documents_do(spark, folder):
+    requests, cache, stored = _tables(spark, data_dir(folder))
+    keys = lookups.requested_keys(requests)
+    known = keys.join(lookups.known_keys(stored, cache), "alert_key", "left").fillna(404, ["status"])
+    columns = ["alert_key", "status", "source"]
+    expected = lookups.resolve_keys(keys, stored, cache)
+    assert Counter(known.select(columns).collect()) == Counter(expected.select(columns).collect())
+
+
+def test_new_rows_away_from_written_ones_are_not_joined(spark, tmp_path):
+    path, schema = f"{tmp_path}/log", "id bigint"
+    spark.range(10).write.parquet(path)
+    later, mixed = spark.range(10, 20), spark.range(5, 15)
+    assert not_written(later, path, ["id"], schema, F.col("id").between(10, 19)) is later
+    left = not_written(mixed, path, ["id"], schema, F.col("id").between(5, 14))
+    assert sorted(r.id for r in left.collect()) == [10, 11, 12, 13, 14]

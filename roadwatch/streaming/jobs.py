@@ -171,8 +171,9 @@ def start_lookup_alerts(spark: SparkSession, source: str, stored: DataFrame | Ke
     """Each landed request resolved against the stored collection, a DataFrame or an :func:`alert_store`."""
     def resolve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_new_rows(lookups.lookup_alerts(batch, _stored_for(stored, batch)), out, ["request_seq"], LOOKUP_ROWS,
-                        _near(batch, "request_seq"))
+        # Requests answered before are left out first, so that no answered document is shuffled to find them.
+        new = not_written(batch, out, ["request_seq"], LOOKUP_ROWS, _near(batch, "request_seq"))
+        lookups.lookup_alerts(new, _stored_for(stored, batch)).write.mode("append").parquet(out)
         batch.unpersist()
 
     stream = _read(spark, source, schemas.LOOKUP_REQUESTS, max_files)

@@ -13,6 +13,7 @@ from roadwatch.operators import lookups, store
 from roadwatch.plans.lookups import MISSING_IDS_SQL, REQUEST_STATUS_DRIFT_SQL, VALIDATE_REQUESTS_SQL
 from roadwatch.sources.store_io import not_written
 from roadwatch.sources.tables import read_table
+from roadwatch.streaming import jobs
 
 FOLDERS = ["odd", "sf0.01"]
 
@@ -306,3 +307,14 @@ def test_new_rows_away_from_written_ones_are_not_joined(spark, tmp_path):
     assert not_written(later, path, ["id"], schema, F.col("id").between(10, 19)) is later
     left = not_written(mixed, path, ["id"], schema, F.col("id").between(5, 14))
     assert sorted(r.id for r in left.collect()) == [10, 11, 12, 13, 14]
+
+
+def test_requests_answered_before_are_not_looked_up_again(spark, tmp_path, monkeypatch):
+    requests, _, stored = _tables(spark, data_dir("odd"))
+    requests.limit(20).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    looked_up, look_up = [], lookups.lookup_alerts
+    monkeypatch.setattr(lookups, "lookup_alerts", lambda new, store: looked_up.append(new.count()) or look_up(new, store))
+    for checkpoint in ("first", "second"):  # a new checkpoint reads all requests again
+        jobs.start_lookup_alerts(spark, f"{tmp_path}/landing", stored, f"{tmp_path}/out", f"{tmp_path}/{checkpoint}").awaitTermination()
+    assert looked_up == [20, 0]
+    assert spark.read.schema(jobs.LOOKUP_ROWS).parquet(f"{tmp_path}/out").count() == 20

@@ -7,7 +7,8 @@ words, each predicted from both sides.
 Words are mapped to 256 classes: the most frequent words of the whole corpus
 have one each, and the others share classes by length and kind of characters.
 The probability of a word in a shared class is that of the class times the
-word's share of the class, from a table of all words of the corpus.
+word's share of the class, from a table of all words of the corpus.  Texts are
+split into words and mapped to classes once; training and scoring read the classes.
 The network is trained by model averaging: every task passes over its
 documents, starting from the same weights, and the results are averaged by the
 number of words they saw.
@@ -15,16 +16,17 @@ number of words they saw.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.tables import in_small_batches, saved, text_or_empty
-from roadwatch.llm.word_runs import word_hashes, words_of
+from roadwatch.llm.word_runs import word_hashes
 
 CLASSES = 256
 _LENGTHS, _KINDS = 8, 6
@@ -35,9 +37,17 @@ HIDDEN = 24
 #: Each pass predicts every second word, the two together all.
 PASSES = 2
 _ROWS = 1024
-_COUNTER_WORDS = 200_000
-_CACHE_WORDS = 200_000
+_WORDS_COUNTED = 2_000_000
+_TEXT_BYTES = 8 << 20
+#: Words that make up at least this part of the corpus (so at most its inverse in number) are known to every task.
+COMMON_PART = 1e-5
 _SHAPES = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,)]
+_ONES = np.ones(CLASSES, np.float32)
+_BOUNDS = np.cumsum([0, *map(np.prod, _SHAPES)]).tolist()
+_SIDE_STARTS = np.arange(len(SIDES))[:, None] * (CLASSES + 1)
+#: Where the embeddings of all sides, one row per class, lie among the parameters.
+_EMBEDDED = np.arange(_BOUNDS[1]).reshape(-1, HIDDEN)
+_LOG2_E = np.float32(np.log2(np.e))
 
 
 def shared_class(word: bytes) -> int:
@@ -52,49 +62,42 @@ def shared_class(word: bytes) -> int:
     return FREQUENT + kind * _LENGTHS + min(len(text) - 1, 2 * _LENGTHS - 1) // 2
 
 
-class Vocabulary:
-    """Maps words to classes, remembering those it has seen."""
+def split_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+    """Runs of ``texts`` of bounded size: where each starts, the number of words of its texts, and all their words.
 
-    def __init__(self, frequent: list[bytes]):
-        self.frequent = {w: i for i, w in enumerate(frequent)}
-        self.known: dict[bytes, int] = dict(self.frequent)
-
-    def classes(self, text: str) -> np.ndarray:
-        words = words_of(text)
-        try:
-            return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.known) > _CACHE_WORDS:
-                self.known = dict(self.frequent)
-            self.known.update({w: shared_class(w) for w in set(words) if w not in self.known})
-            return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-
-_VOCABULARIES: dict[tuple[bytes, ...], Vocabulary] = {}
-
-
-def vocabulary_of(frequent: list[bytes]) -> Vocabulary:
-    """The vocabulary of this Python worker, which later tasks go on using."""
-    if tuple(frequent) not in _VOCABULARIES:
-        _VOCABULARIES.clear()
-        _VOCABULARIES[tuple(frequent)] = Vocabulary(frequent)
-    return _VOCABULARIES[tuple(frequent)]
+    Words are separated by ASCII white space.
+    """
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _TEXT_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.slice(start, end - start)))
+        words = lists.flatten()
+        lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        empty = np.flatnonzero(pc.equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False))
+        if len(empty):  # a text without words is split into one empty word
+            lengths[np.searchsorted(np.cumsum(lengths), empty, side="right")] = 0
+            words = words.filter(pc.greater(pc.binary_length(words), 0))
+        yield start, lengths, words.cast(pa.binary())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Every ``word`` of all documents and its count ``n``."""
 
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(held: list[pa.Array]) -> pa.RecordBatch:
+            found = pc.value_counts(pa.chunked_array(held, pa.binary()))
+            return pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+
+        held = []
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(words_of(text))
-                if len(seen) > _COUNTER_WORDS:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen = Counter()
-        yield pd.DataFrame({"word": list(seen), "n": pd.Series(list(seen.values()), dtype="int64")})
-
-    found = in_small_batches(docs).select(text_or_empty().alias("text")).mapInPandas(counts, "word binary, n long")
+            for _, _, words in split_words(batch.column("text")):
+                held.append(words)
+                if sum(map(len, held)) > _WORDS_COUNTED:
+                    yield counted(held)
+                    held = []
+        yield counted(held)
+
+    found = in_small_batches(docs).select(text_or_empty().alias("text")).mapInArrow(counts, "word binary, n long")
     return saved(found.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
 
@@ -104,7 +107,7 @@ def most_frequent(counts: DataFrame, limit: int = FREQUENT) -> list[bytes]:
 
 
 def shares_in_class(counts: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """``hash`` and ``log_share`` of every word in a shared class: the log of its part of the class.
+    """``word``, ``class``, ``n`` and ``log_share`` of every word in a shared class: the log of its part of the class.
 
     Counts are raised by one, and each class has room for one unseen word.
     """
@@ -112,21 +115,57 @@ def shares_in_class(counts: DataFrame, frequent: list[bytes]) -> DataFrame:
     def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = set(frequent)
         for batch in batches:
-            batch = batch[[bytes(w) not in own for w in batch["word"]]]
             words = [bytes(w) for w in batch["word"]]
-            yield pd.DataFrame({"hash": word_hashes(words).view(np.int64), "class": [shared_class(w) for w in words],
-                                "n": batch["n"].to_numpy()})
+            batch["class"] = [-1 if w in own else shared_class(w) for w in words]
+            batch["hash"] = word_hashes(words).view(np.int64)
+            yield batch[batch["class"] >= 0]
 
-    words = saved(counts.mapInPandas(classes, "hash long, class int, n long"), "word_classes")
+    words = saved(counts.mapInPandas(classes, "word binary, n long, class int, hash long"), "word_classes")
     totals = words.groupBy("class").agg((F.sum("n") + F.count("n") + 1).alias("total"))
     # There are at most as many totals as shared classes.
-    return words.join(F.broadcast(totals), "class").select("hash", F.log((F.col("n") + 1) / F.col("total")).alias("log_share"))
+    return words.join(F.broadcast(totals), "class").withColumn("log_share", F.log((F.col("n") + 1) / F.col("total")))
+
+
+def classified(docs: DataFrame, frequent: list[bytes], common: pd.DataFrame) -> DataFrame:
+    """Every row of ``docs`` with its words as ``classes``, a byte each.
+
+    ``within`` sums the ``log_share`` of the ``common`` words, and ``rare`` holds the
+    hashes of the others in shared classes.
+    """
+    known = pa.array([*frequent, *map(bytes, common["word"])], pa.binary())
+    known_classes = np.concatenate([np.arange(len(frequent)), common["class"]]).astype(np.uint8)
+    known_shares = np.concatenate([np.zeros(len(frequent)), common["log_share"]])
+
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, lengths, words in split_words(batch.column("text")):
+                coded = words.dictionary_encode()
+                at = coded.indices.to_numpy()
+                place = pc.fill_null(pc.index_in(coded.dictionary, known), -1).to_numpy()
+                other = np.flatnonzero(place < 0)
+                rare = coded.dictionary.take(pa.array(other)).to_pylist()
+                code, share, hashes = np.zeros(len(place), np.uint8), np.zeros(len(place)), np.zeros(len(place), np.int64)
+                code[place >= 0], share[place >= 0] = known_classes[place[place >= 0]], known_shares[place[place >= 0]]
+                code[other], hashes[other] = [shared_class(w) for w in rare], word_hashes(rare).view(np.int64)
+                text, is_rare = np.repeat(np.arange(len(lengths)), lengths), (place < 0)[at]
+                ends = np.cumsum(np.bincount(text[is_rare], minlength=len(lengths)))
+                codes = np.split(code[at], np.cumsum(lengths)[:-1])
+                rows = batch.slice(start, len(lengths))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("row"), rows.column("id"), pa.array(lengths), pa.array([c.tobytes() for c in codes], pa.binary()),
+                     pa.array(np.bincount(text, share[at], len(lengths))),
+                     pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), hashes[at[is_rare]])],
+                    ["row", "id", "n_words", "classes", "within", "rare"])
+
+    texts = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("id"),
+                                          text_or_empty().alias("text"))
+    return saved(texts.mapInArrow(classes, "row long, id string, n_words long, classes binary, within double, rare array<long>"),
+                 "word_classes_of_texts")
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the parameter vector: context embeddings by side, output matrix, output bias."""
-    sizes = np.cumsum([0, *map(np.prod, _SHAPES)])
-    return [weights[a:b].reshape(shape) for a, b, shape in zip(sizes, sizes[1:], _SHAPES)]
+    return [weights[a:b].reshape(shape) for a, b, shape in zip(_BOUNDS, _BOUNDS[1:], _SHAPES)]
 
 
 def first_weights(seed: int = 0) -> np.ndarray:
@@ -137,39 +176,46 @@ def first_weights(seed: int = 0) -> np.ndarray:
 def contexts(classes: np.ndarray) -> np.ndarray:
     """Classes on either side of every word, one row per side."""
     reach = max(SIDES)
-    padded = np.pad(classes, reach, constant_values=GAP)
+    padded = np.full(len(classes) + 2 * reach, GAP, np.int16)
+    padded[reach:reach + len(classes)] = classes
     return np.stack([padded[reach + s:reach + s + len(classes)] for s in SIDES])
 
 
-def forward(weights: np.ndarray, around: np.ndarray, shift: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and output of all classes for each gap; with ``shift``, the highest output is 0."""
-    sides, out, bias = unpack(weights)
-    hidden = sides[0][around[0]]
+def _last_layer(weights: np.ndarray) -> np.ndarray:
+    """View of the output matrix with the bias as its last row."""
+    return weights[_BOUNDS[1]:].reshape(HIDDEN + 1, CLASSES)
+
+
+def forward(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each gap the hidden layer, with a last column of ones, and exp of all outputs, up to a factor for each gap."""
+    sides, last = unpack(weights)[0], _last_layer(weights)
+    total = sides[0].take(around[0], axis=0)
     for table, c in zip(sides[1:], around[1:]):
-        hidden += table[c]
-    np.tanh(hidden, out=hidden)
-    outputs = hidden @ out
-    outputs += bias
-    if shift:
+        total += table.take(c, axis=0)
+    hidden = np.ones((len(total), HIDDEN + 1), np.float32)
+    np.tanh(total, out=hidden[:, :HIDDEN])
+    outputs = hidden @ (last * _LOG2_E)  # powers of two are faster than those of e
+    # The hidden layer lies between -1 and 1, so this is the largest output; small ones need no shift before exp.
+    if np.abs(last).sum(axis=0).max() > 80:
         outputs -= outputs.max(axis=1, keepdims=True)
-    return hidden, outputs
+    return hidden, np.exp2(outputs, out=outputs)
 
 
 def learn(weights: np.ndarray, around: np.ndarray, words: np.ndarray, rate: float) -> None:
     """One gradient step, in place."""
-    sides, out, bias = unpack(weights)
     hidden, error = forward(weights, around)
-    np.exp(error, out=error)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(words)), words] -= 1
-    error *= rate / len(words)
-    back = (error @ out.T) * (1 - hidden ** 2)
-    out -= hidden.T @ error
-    bias -= error.sum(axis=0)
-    for table, c in zip(sides, around):
-        order = np.argsort(c, kind="stable")
-        starts = np.flatnonzero(np.diff(c[order], prepend=-1))
-        table[c[order][starts]] -= np.add.reduceat(back[order], starts)
+    # Sums and factors apply to a row each, so they are left to the smaller matrices.
+    total = error @ _ONES
+    error[np.arange(len(words)), words] -= total
+    scale = (rate / len(words) / total)[:, None]
+    last = _last_layer(weights)
+    back = error @ last[:HIDDEN].T
+    back *= scale
+    back *= 1 - hidden[:, :HIDDEN] ** 2
+    hidden *= scale
+    last -= hidden.T @ error
+    at = _EMBEDDED.take((around + _SIDE_STARTS).ravel(), axis=0)
+    np.subtract.at(weights, at.ravel(), np.tile(back.ravel(), len(SIDES)))
 
 
 def targets(number: int, passes: int = PASSES) -> slice:
@@ -177,19 +223,19 @@ def targets(number: int, passes: int = PASSES) -> slice:
     return slice(number, None, passes)
 
 
-def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES) -> np.ndarray:
-    """Weights learnt from all words of all documents."""
+def train(texts: DataFrame, passes: int = PASSES) -> np.ndarray:
+    """Weights learnt from all words of all texts, given as ``classes`` (see :func:`classified`)."""
     weights = first_weights()
-    texts = docs.select(text_or_empty().alias("text"))
     for number in range(passes):
         start, rate = weights, 4.0 / (1 + number)
 
         def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            vocabulary, own, seen = vocabulary_of(frequent), start.copy(), 0
+            # Arrays that were sent to a task carry a type object of their own, with which numpy updates them far more slowly.
+            own, seen = start.astype(np.float32), 0
             around, words, held = [], [], 0
             for batch in batches:
-                for text in batch["text"]:
-                    classes = vocabulary.classes(text)
+                for text in batch["classes"]:
+                    classes = np.frombuffer(text, np.uint8)
                     at = targets(number, passes)
                     around.append(contexts(classes)[:, at])
                     words.append(classes[at])
@@ -210,7 +256,7 @@ def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES) -> np.nd
             return pd.DataFrame({"n": [group["n"].sum()], "weights": [mean.tobytes()]})
 
         schema = "n double, weights binary"
-        parts = saved(texts.mapInPandas(local, schema), "local_weights")
+        parts = saved(texts.select("classes").mapInPandas(local, schema), "local_weights")
         groups = max(1, round(parts.count() ** 0.5))
         means = parts.groupBy(F.pmod(F.xxhash64("weights"), F.lit(groups))).applyInPandas(average, schema).toPandas()
         if len(means):
@@ -221,12 +267,9 @@ def train(docs: DataFrame, frequent: list[bytes], passes: int = PASSES) -> np.nd
 def log_likelihood(weights: np.ndarray, classes: np.ndarray) -> float:
     """Sum over all words of their log-probability, given the words around them."""
     total, around = 0.0, contexts(classes)
-    # The hidden layer lies between -1 and 1, so this is the largest output; small ones need no shift before exp.
-    shift = bool((np.abs(unpack(weights)[1]).sum(axis=0) + np.abs(unpack(weights)[2])).max() > 80)
     for at in range(0, len(classes), _ROWS):
-        some, outputs = classes[at:at + _ROWS], forward(weights, around[:, at:at + _ROWS], shift)[1]
-        chosen = outputs[np.arange(len(some)), some]
-        total += float((chosen - np.log(np.exp(outputs, out=outputs).sum(axis=1))).sum(dtype=np.float64))
+        some, outputs = classes[at:at + _ROWS], forward(weights, around[:, at:at + _ROWS])[1]
+        total += float(np.log(outputs[np.arange(len(some)), some] / (outputs @ _ONES)).sum(dtype=np.float64))
     return total
 
 
@@ -240,23 +283,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     counts = count_words(docs)
     frequent = most_frequent(counts)
-    weights = train(docs, frequent)
+    shares = shares_in_class(counts, frequent)
+    least = (counts.agg(F.sum("n")).first()[0] or 0) * COMMON_PART
+    texts = classified(docs, frequent, shares.filter(F.col("n") >= least).select("word", "class", "log_share").toPandas())
+    weights = train(texts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = vocabulary_of(frequent)
+        own = weights.astype(np.float32)
         for batch in batches:
-            held = [vocabulary.classes(text) for text in batch["text"]]
-            shared = [word_hashes([w for w, c in zip(words_of(text), classes.tolist()) if c >= FREQUENT]).view(np.int64)
-                      for text, classes in zip(batch["text"], held)]
-            yield pd.DataFrame({"row": batch["row"], "id": batch["id"], "n_words": [len(c) for c in held],
-                                "of_classes": [log_likelihood(weights, c) for c in held], "shared": shared})
-
-    texts = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("id"),
-                                          text_or_empty().alias("text"))
-    scored = saved(texts.mapInPandas(score, "row long, id string, n_words long, of_classes double, shared array<long>"), "class_scores")
-    within = (scored.select("row", F.explode("shared").alias("hash")).join(shares_in_class(counts, frequent), "hash")
-              .groupBy("row").agg(F.sum("log_share").alias("within")))
-    total = F.col("of_classes") + F.coalesce("within", F.lit(0.0))
-    return (scored.drop("shared").join(within, "row", "left")
+            held = batch.pop("classes")
+            batch["of_classes"] = [log_likelihood(own, np.frombuffer(c, np.uint8)) for c in held]
+            yield batch
+
+    scored = saved(texts.select("row", "id", "n_words", "within", "classes").mapInPandas(
+        score, "row long, id string, n_words long, within double, of_classes double"), "class_scores")
+    rare = (texts.select("row", F.explode("rare").alias("hash")).join(shares.filter(F.col("n") < least).select("hash", "log_share"), "hash")
+            .groupBy("row").agg(F.sum("log_share").alias("rare")))
+    total = F.col("of_classes") + F.col("within") + F.coalesce("rare", F.lit(0.0))
+    return (scored.join(rare, "row", "left")
             .select(F.col("id").cast("long").alias("doc_id"), "n_words", total.alias("log_likelihood"))
             .withColumn("per_word", F.expr("log_likelihood / nullif(n_words, 0)")))

@@ -1,6 +1,7 @@
 """Models are judged on rows they have not seen; small rules against plain restatements."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,29 @@ def test_likelihood_tells_rare_words_apart(spark):
     assert got[100].per_word > got[101].per_word + 1
 
 
+def test_common_words_score_like_rare_ones(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(400)]  # invented words
+    rows = [(i, " ".join(rng.choice(words, 300))) for i in range(8)] + [(8, None), (9, " \t")]
+    docs, scores = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for part in (0, 1):  # every word known to all tasks, or none
+        monkeypatch.setattr(pseudo_likelihood, "COMMON_PART", part)
+        scores.append({r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(docs).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6) and len(scores[0]) == 10
+
+
+def test_words_are_split_at_ascii_white_space(monkeypatch):
+    texts = ["", " a  b\n", "\t", "c\x0bd\x0c e", "f\xa0g\x1ch \u2003", "", "i"]
+    for size in (1, 8 << 20):
+        monkeypatch.setattr(pseudo_likelihood, "_TEXT_BYTES", size)
+        found = [[] for _ in texts]
+        for start, lengths, words in pseudo_likelihood.split_words(pa.array(texts)):
+            ends = np.cumsum(lengths)
+            for i, (end, n) in enumerate(zip(ends, lengths), start):
+                found[i] += words[end - n:end].to_pylist()
+        assert found == [t.encode().split() for t in texts]
+
+
 def test_training_predicts_every_word():
     for n in (1, 2, 7, 40):
         seen = [i for number in range(pseudo_likelihood.PASSES) for i in range(n)[pseudo_likelihood.targets(number)]]

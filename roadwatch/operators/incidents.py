@@ -4,6 +4,8 @@ Places become points in space, so that neither the 180 degree meridian nor a
 pole is special, and space and time are cut into cells so small that all
 alerts of a cell are linked.  A cell then counts as one node, however many
 alerts it holds, and only pairs of neighbouring cells remain to be tested.
+They meet in tiles of many cells, so that few cells, those near a tile's
+border, are sent to more than one place.
 
 The boxes around their alerts decide most pairs: too far apart, or so near
 that any two alerts are linked.  Of the rest, pairs with few alerts are
@@ -31,6 +33,8 @@ _AXES = ("x", "y", "z", "t")
 #: Boxes of this level are below a millimetre and a millisecond for any usual radius.
 _LAST_LEVEL = 24
 _STEP = 2
+#: Cells along each side of a tile, in space and time.
+_TILE = 8
 
 
 def placed_alerts(stored: DataFrame) -> DataFrame:
@@ -78,24 +82,37 @@ def _linked(a: str, b: str, reach: float, span_ms: int) -> Column:
             .when((farthest <= reach ** 2) & (span("reported_ms") <= span_ms), True))
 
 
-def _later_neighbours(radius: float) -> Column:
-    """Cells that can hold links with ``cell``, each pair of cells from one side only.
+def _copied_to_tiles(cells: DataFrame, radius: float, reach: float) -> DataFrame:
+    """``cells``, once for every tile that can hold cells linked to them and no later than they are.
 
-    Cells off the surface, a sphere of ``radius``, are left out.
+    Tiles off the surface, a sphere of ``radius``, are left out.
     """
-    steps = [(t, x, y, z) for t in (0, 1) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3)
-             if (t, x, y, z) > (0, 0, 0, 0)]
-    offsets = F.array(*[F.struct(*[F.lit(v).alias(a) for v, a in zip(step, "txyz")]) for step in steps])
-    cell = F.col("cell")
+    ends = {a: (F.col(f"lo_{a}") - reach - 0.01, F.col(f"hi_{a}") + reach + 0.01) for a in _AXES[:3]}
+    ends["t"] = F.col("cell.t") - 1, F.col("cell.t")
+    for axis, (low, high) in ends.items():
+        cells = cells.select("*", F.explode(F.sequence(F.floor(low / _TILE), F.floor(high / _TILE))).alias(f"tile_{axis}"))
+    corner = [F.col(f"tile_{a}") * float(_TILE) for a in _AXES[:3]]
+    near = sum(F.greatest(c, -c - _TILE, F.lit(0.0)) ** 2 for c in corner)
+    far = sum(F.greatest(c + _TILE, -c) ** 2 for c in corner)
+    return cells.filter((near <= (radius + 0.01) ** 2) & (far >= (radius - 0.01) ** 2))
 
-    def on_surface(o: Column) -> Column:
-        ends = [(cell[a] + o[a]).cast("double") for a in _AXES[:3]]
-        near = sum(F.greatest(c, -c - 1, F.lit(0.0)) ** 2 for c in ends)
-        far = sum(F.greatest(c + 1, -c) ** 2 for c in ends)
-        return (near <= (radius + 0.01) ** 2) & (far >= (radius - 0.01) ** 2)
 
-    return F.transform(F.filter(offsets, on_surface), lambda o: F.struct(
-        cell["type"].alias("type"), *[(cell[a] + o[a]).alias(a) for a in _AXES]))
+def _near_pairs(cells: DataFrame, radius: float, reach: float) -> DataFrame:
+    """Pairs of cells that can hold links, each pair once: their boxes ``a`` and ``b``, named ``node`` and ``root``.
+
+    Cells meet in tiles, each in its own and in those it is copied to.  However many
+    alerts there are, a tile has a limited number of cells.
+    """
+    boxes = cells.drop("part")  # that of a whole cell repeats its place
+    tile = [f"tile_{a}" for a in _AXES]
+    own = boxes.select("*", *[F.floor(F.col(f"cell.{a}") / _TILE).alias(f"tile_{a}") for a in _AXES])
+    sides = [rows.select(F.col("cell.type").alias("type"), *tile, F.struct(*boxes.columns).alias(side))
+             for side, rows in (("a", own), ("b", _copied_to_tiles(boxes, radius, reach)))]
+    first = F.col("a.first") < F.col("b.first")
+    earlier = (F.col("a.cell.t") < F.col("b.cell.t")) | ((F.col("a.cell.t") == F.col("b.cell.t")) & first)
+    pairs = sides[0].join(sides[1], ["type", *tile]).filter(earlier)
+    return pairs.select(F.col("a.first").alias("node"), F.col("b.first").alias("root"), *[
+        F.col(side).withField("part", F.struct(*[F.col(f"{side}.cell.{a}").alias(a) for a in _AXES])).alias(side) for side in "ab"])
 
 
 def _compared(pairs: DataFrame, points: DataFrame, level: int, reach: float, span_ms: int) -> DataFrame:
@@ -125,11 +142,7 @@ def _smaller_boxes(pairs: DataFrame, points: DataFrame, level: int) -> DataFrame
 
 def _cell_links(cells: DataFrame, points: DataFrame, radius: float, reach: float, span_ms: int) -> DataFrame:
     """Links between cells, each named by its smallest alert key."""
-    box = F.struct(*cells.columns)
-    # Finding neighbours takes long for the size of the rows, so they are dealt over all tasks first.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    later = cells.repartition(tasks).select(F.col("first").alias("node"), box.alias("a"), F.explode(_later_neighbours(radius)).alias("cell"))
-    pairs = later.join(cells.select("cell", F.col("first").alias("root"), box.alias("b")), "cell").drop("cell")
+    pairs = _near_pairs(cells, radius, reach)
     links, level = [], 0
     while True:
         judged = pairs.withColumn("linked", _linked("a", "b", reach, span_ms)).filter("linked IS NULL OR linked")

@@ -73,6 +73,16 @@ def test_two_dense_crowds_side_by_side(spark, monkeypatch):
         assert len(set(found(spark, alerts).values())) == groups
 
 
+def test_few_copies_of_spread_alerts(spark):
+    """Alerts that are alone in their cells go to a few places each, not to every cell around them."""
+    rng = random.Random(7)
+    alerts = [(f"{i:05}", "JAM", rng.randint(0, 10 ** 9), rng.uniform(10, 11), rng.uniform(-20, -19)) for i in range(3000)]
+    rows = spark.createDataFrame(alerts, "alert_key string, type string, reported_ms long, lon double, lat double")
+    side, reach = 1000 / math.sqrt(3), math.sqrt(3)
+    cells = incidents._boxes(incidents._points(rows, side, 1_800_000), 0)
+    assert 3000 <= incidents._copied_to_tiles(cells, incidents.EARTH_RADIUS_M / side, reach).count() < 4 * 3000
+
+
 def test_stored_alerts(spark):
     for name in ("sf0.001", "odd"):
         rows = incidents.placed_alerts(spark.read.parquet(f"{data_dir(name)}/stored_alerts.parquet")).collect()

@@ -4,9 +4,11 @@ Every job reads a folder where files land (Parquet, declared schema), keeps
 its progress in a checkpoint folder, and can be stopped and started again on
 the same checkpoint without losing or repeating rows:
 
-* Aggregates (per-key statistics, global rates, missing ids) are Spark
-  stateful aggregations; their complete result is rewritten after each
-  trigger, so a replayed trigger rewrites the same result.
+* The table of missing ids is a Spark stateful aggregation; its complete
+  result is rewritten after each trigger, so a replayed trigger rewrites the
+  same result.
+* Statistics of the request log (per key and global) add each trigger's sums
+  to those of the trigger before, and remember counted requests as one bit each.
 * Jobs that append rows use ``foreachBatch`` with keyed, idempotent appends
   (a replayed micro-batch adds nothing) and run the same batch operators as
   the batch jobs, skew handling and adaptive execution included.
@@ -19,6 +21,7 @@ to process what has landed and stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +35,7 @@ from roadwatch.operators import feeds, lookups, served, textlog
 from roadwatch.operators.history import with_uuid
 from roadwatch.operators.running import global_running
 from roadwatch.sources.keyed_table import KeyedTable
+from roadwatch.sources.sinks import write_stats_snapshot
 from roadwatch.sources.store_io import append_new_rows, not_written, read_if_exists, written_once
 from roadwatch.sources.tables import accept_repeated_members
 
@@ -40,6 +44,9 @@ SERVED_ROWS = "request_seq bigint, alert_key string, status int, source string"
 CHECKPOINT_ROWS = ("request_seq bigint, requests bigint, hits bigint, misses bigint, "
                    "hit_rate_bp bigint, miss_rate_bp bigint")
 COUNTERS = "batch_id bigint, requests bigint, hits bigint, misses bigint, max_seq bigint"
+REQUEST_TOTALS = "requests bigint, hits bigint, misses bigint, errors bigint, failed bigint"
+#: Bit i of a word stands for ``request_seq`` 64 * word + i.
+SEEN_REQUESTS = "word bigint, bits bigint"
 #: ``since`` is the request that read the key, negated, so that the earliest is the greatest.
 FIRST_READS = "alert_key string, since bigint"
 CURRENT_ALERTS = "uuid string, capture_id bigint, pos int, captured_at timestamp, doc variant"
@@ -232,49 +239,66 @@ def start_missing_ids(spark: SparkSession, source: str, stored: DataFrame, out:
 
 # --- request-log statistics -----------------------------------------------------
 
-def _distinct_log_stream(spark, source, max_files):
-    """The request log stream with rows shipped twice counted once (state keyed
-    by request_seq, exactly once across restarts through the checkpoint)."""
-    log = _read(spark, source, schemas.SERVED_LOG, max_files).dropDuplicates(["request_seq"])
-    return log.withColumn("outcome", served.outcome(F.col("status"), F.col("source")))
+def _seen_requests(requests: DataFrame) -> DataFrame:
+    """The ``request_seq`` of ``requests`` as a bit each, in words of 64."""
+    bit = F.expr("shiftleft(1L, CAST(request_seq & 63L AS INT))")
+    return requests.groupBy(F.shiftright("request_seq", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def _not_seen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose request is not among the ``seen`` ones."""
+    word = F.shiftright("request_seq", 6)
+    seen = seen.filter(_near(batch.select(word.alias("word")), "word"))
+    if seen.isEmpty():
+        return batch
+    known = F.coalesce(F.expr("getbit(bits, request_seq & 63L) = 1"), F.col("request_seq").isNull())
+    return batch.join(seen, word.eqNullSafe(F.col("word")) & known, "left_anti")
+
+
+def _start_totals(spark: SparkSession, source: str, checkpoint: str, max_files: int | None, available_now: bool,
+                  schema: str, keys: list[str], count: Callable[[DataFrame], DataFrame],
+                  publish: Callable[[DataFrame], None]) -> StreamingQuery:
+    """Publish the totals of ``count`` over all requests landed so far after every trigger, each request counted once.
+
+    ``count`` returns a row of sums per ``keys``.  The totals and the requests in
+    them are kept in the checkpoint folder, in two places by turns: a trigger reads
+    what the one before it wrote, so a replayed trigger ends with the same totals.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before, now = (f"{checkpoint}/totals/{n % 2}" for n in (batch_id - 1, batch_id))
+        seen, new = _seen_requests(batch), batch
+        if batch_id:
+            seen_before = spark.read.schema(SEEN_REQUESTS).parquet(f"{before}/seen")
+            new = _not_seen(batch, seen_before)
+            seen = seen.unionByName(seen_before).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        totals = count(new)
+        if batch_id:
+            sums = [F.sum(c).alias(c) for c in totals.columns if c not in keys]
+            totals = totals.unionByName(spark.read.schema(schema).parquet(f"{before}/sums")).groupBy(*keys).agg(*sums)
+        seen.write.mode("overwrite").parquet(f"{now}/seen")
+        totals.write.mode("overwrite").parquet(f"{now}/sums")
+        publish(spark.read.schema(schema).parquet(f"{now}/sums"))
+
+    stream = _read(spark, source, schemas.SERVED_LOG, max_files)
+    return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def start_alert_stats(spark: SparkSession, source: str, snapshot_path: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Per-key statistics; the JSON snapshot is replaced after every trigger."""
-    answered = _distinct_log_stream(spark, source, max_files).filter(F.col("status").isNotNull())
-    stats = answered.groupBy("alert_key").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("outcome") == "hit").alias("hits"),
-        F.count_if(F.col("outcome") == "miss").alias("misses"),
-        F.sum("elapsed_us").alias("total_time_us"))
-
-    def snapshot(result: DataFrame, batch_id: int) -> None:
-        result.select("alert_key", "requests", "hits", "misses",
-                      F.coalesce(F.col("total_time_us"), F.lit(0)).cast("bigint").alias("total_time_us")) \
-            .write.mode("overwrite").json(snapshot_path, ignoreNullFields=False)
-
-    writer = stats.writeStream.outputMode("complete").foreachBatch(snapshot)
-    return _start(writer, checkpoint, available_now)
+    return _start_totals(spark, source, checkpoint, max_files, available_now, schemas.ALERT_STATS, ["alert_key"],
+                         served.alert_stats, lambda stats: write_stats_snapshot(stats, snapshot_path))
 
 
 def start_hit_rates(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Global attempts, outcomes and rates, rewritten after every trigger."""
-    log = _distinct_log_stream(spark, source, max_files)
-    o = F.col("outcome")
-    totals = log.agg(F.count(F.lit(1)).alias("requests"), F.count_if(o == "hit").alias("hits"),
-                     F.count_if(o == "miss").alias("misses"), F.count_if(o == "error").alias("errors"),
-                     F.count_if(o == "failed").alias("failed"))
+    def rewrite(totals: DataFrame) -> None:
+        totals.select("*", rate_bp(F.col("hits"), F.col("requests")).alias("hit_rate_bp"),
+                      rate_bp(F.col("misses"), F.col("requests")).alias("miss_rate_bp")).write.mode("overwrite").parquet(out)
 
-    def rewrite(result: DataFrame, batch_id: int) -> None:
-        result.select("requests", "hits", "misses", "errors", "failed",
-                      rate_bp(F.col("hits"), F.col("requests")).alias("hit_rate_bp"),
-                      rate_bp(F.col("misses"), F.col("requests")).alias("miss_rate_bp")) \
-            .write.mode("overwrite").parquet(out)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(rewrite)
-    return _start(writer, checkpoint, available_now)
+    return _start_totals(spark, source, checkpoint, max_files, available_now, REQUEST_TOTALS, [],
+                         served.request_totals, rewrite)
 
 
 def start_rate_checkpoints(spark: SparkSession, source: str, out: str, counters_path: str,
